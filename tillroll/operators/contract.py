@@ -33,9 +33,6 @@ from tillroll.schemas import (
     USER_ACTIVITY_KEYS,
 )
 
-OBJ = F.col("obj")
-ITEM_MAPS = F.col("item_maps")
-ADDRESS = F.col("address")
 
 
 def _money(v: Column) -> Column:
@@ -56,11 +53,11 @@ def with_order_parts(routed: DataFrame) -> DataFrame:
     reads map entries instead of re-navigating the payload.
     """
     is_order = F.col("route") == ORDER
-    items = F.try_variant_get(J.member(OBJ, "items"), "$", "array<variant>")
+    items = F.try_variant_get(J.member(F.col("obj"), "items"), "$", "array<variant>")
     return routed.withColumns(
         {
             "item_maps": F.when(is_order, F.transform(items, J.as_object)),
-            "address": F.when(is_order, J.as_object(J.member(OBJ, "shipping_address"))),
+            "address": F.when(is_order, J.as_object(J.member(F.col("obj"), "shipping_address"))),
         }
     )
 
@@ -82,18 +79,18 @@ def _item_conforms(m: Column) -> Column:
 
 
 def order_conforms() -> Column:
-    total = J.member(OBJ, "total_amount")
+    total = J.member(F.col("obj"), "total_amount")
     total_ok = J.is_json_null(total) | (
         (J.is_number(total) | J.is_string(total)) & _money(total).isNotNull()
     )
     return _all(
         J.has_exact_keys(F.col("keys"), ORDER_KEYS),
-        *[J.is_text_or_null(J.member(OBJ, k)) for k in ("order_id", "customer_id", "order_date", "status")],
-        ITEM_MAPS.isNotNull(),
-        F.coalesce(F.forall(ITEM_MAPS, _item_conforms), F.lit(False)),
-        ADDRESS.isNotNull(),
-        J.has_keys(F.map_keys(ADDRESS), ADDRESS_KEYS),
-        *[J.is_text_or_null(J.member(ADDRESS, k)) for k in ADDRESS_KEYS],
+        *[J.is_text_or_null(J.member(F.col("obj"), k)) for k in ("order_id", "customer_id", "order_date", "status")],
+        F.col("item_maps").isNotNull(),
+        F.coalesce(F.forall(F.col("item_maps"), _item_conforms), F.lit(False)),
+        F.col("address").isNotNull(),
+        J.has_keys(F.map_keys(F.col("address")), ADDRESS_KEYS),
+        *[J.is_text_or_null(J.member(F.col("address"), k)) for k in ADDRESS_KEYS],
         total_ok,
     )
 
@@ -102,17 +99,17 @@ def inventory_conforms() -> Column:
     return _all(
         J.has_exact_keys(F.col("keys"), INVENTORY_KEYS),
         *[
-            J.is_text_or_null(J.member(OBJ, k))
+            J.is_text_or_null(J.member(F.col("obj"), k))
             for k in ("inventory_id", "product_id", "warehouse_id", "reason", "timestamp")
         ],
-        J.is_integer(J.member(OBJ, "quantity_change")),
+        J.is_integer(J.member(F.col("obj"), "quantity_change")),
     )
 
 
 def user_activity_conforms() -> Column:
     return _all(
         J.has_exact_keys(F.col("keys"), USER_ACTIVITY_KEYS),
-        *[J.is_text_or_null(J.member(OBJ, k)) for k in USER_ACTIVITY_KEYS if k != "event_type"],
+        *[J.is_text_or_null(J.member(F.col("obj"), k)) for k in USER_ACTIVITY_KEYS if k != "event_type"],
     )
 
 
@@ -169,21 +166,21 @@ def with_typed_fields(checked: DataFrame) -> DataFrame:
         return F.when(when, F.try_variant_get(J.member(src, key), "$", "string"))
 
     cols = {
-        "order_id": text_of(OBJ, "order_id", is_order),
-        "customer_id": text_of(OBJ, "customer_id", is_order),
-        "status": text_of(OBJ, "status", is_order),
-        "street": text_of(ADDRESS, "street", is_order),
-        "city": text_of(ADDRESS, "city", is_order),
-        "country": text_of(ADDRESS, "country", is_order),
-        "items": F.when(is_order, F.transform(ITEM_MAPS, _item_struct)),
-        "total_amount": F.when(is_order, _money(J.member(OBJ, "total_amount"))),
-        "inventory_id": text_of(OBJ, "inventory_id", is_inventory),
-        "product_id": text_of(OBJ, "product_id", is_inventory),
-        "warehouse_id": text_of(OBJ, "warehouse_id", is_inventory),
-        "quantity_change": F.when(is_inventory, F.try_variant_get(J.member(OBJ, "quantity_change"), "$", "bigint")),
-        "reason": text_of(OBJ, "reason", is_inventory),
+        "order_id": text_of(F.col("obj"), "order_id", is_order),
+        "customer_id": text_of(F.col("obj"), "customer_id", is_order),
+        "status": text_of(F.col("obj"), "status", is_order),
+        "street": text_of(F.col("address"), "street", is_order),
+        "city": text_of(F.col("address"), "city", is_order),
+        "country": text_of(F.col("address"), "country", is_order),
+        "items": F.when(is_order, F.transform(F.col("item_maps"), _item_struct)),
+        "total_amount": F.when(is_order, _money(J.member(F.col("obj"), "total_amount"))),
+        "inventory_id": text_of(F.col("obj"), "inventory_id", is_inventory),
+        "product_id": text_of(F.col("obj"), "product_id", is_inventory),
+        "warehouse_id": text_of(F.col("obj"), "warehouse_id", is_inventory),
+        "quantity_change": F.when(is_inventory, F.try_variant_get(J.member(F.col("obj"), "quantity_change"), "$", "bigint")),
+        "reason": text_of(F.col("obj"), "reason", is_inventory),
     }
-    cols.update({k: text_of(OBJ, k, is_activity) for k in ACTIVITY_FIELDS})
+    cols.update({k: text_of(F.col("obj"), k, is_activity) for k in ACTIVITY_FIELDS})
     return checked.withColumns(cols)
 
 
