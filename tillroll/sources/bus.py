@@ -28,16 +28,30 @@ def read_bus_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BUS_SCHEMA).parquet(path)
 
 
-def read_bus_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_bus_stream(
+    spark: SparkSession,
+    folder: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Streaming read of landed message files with the declared schema.
 
-    ``path`` may be a folder that keeps receiving files or a single file; the
-    same reader runs once over everything with ``trigger(availableNow=True)``.
+    ``folder`` keeps receiving Parquet files; ``file_glob`` (for example
+    ``bus_messages*.parquet``) selects the message files when the folder also
+    holds other tables. The same reader runs once over everything with
+    ``trigger(availableNow=True)``.
     """
     reader = spark.readStream.schema(BUS_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
+
+
+def bus_stream_of(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of the bus message files landed in ``data_dir``."""
+    return read_bus_stream(spark, data_dir, f"{BUS_TABLE}*.parquet", max_files_per_trigger)
 
 
 def deduplicate_messages(messages: DataFrame) -> DataFrame:
