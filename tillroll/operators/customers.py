@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 ATTRIBUTES = ["customer_name", "segment", "country", "signup_date"]
 
 
-def current_customer_rows(dim_customer: DataFrame) -> DataFrame:
-    """One row per customer from its latest version, with the number of versions."""
-    latest = F.max(F.struct("updated_ts", *ATTRIBUTES)).alias("cur")
+def current_customer_rows(dim_customer: DataFrame, attributes: list[str] | None = None) -> DataFrame:
+    """One row per customer from its latest version, with the number of versions.
+
+    ``attributes`` limits the carried columns (default all), so the scan reads
+    only what the caller needs.
+    """
+    attrs = list(attributes) if attributes is not None else ATTRIBUTES
+    latest = F.max(F.struct("updated_ts", *attrs)).alias("cur")
     agg = dim_customer.groupBy("customer_id").agg(
         latest, F.count_distinct("updated_ts").alias("versions")
     )
     return agg.select(
-        "customer_id", *[F.col(f"cur.{c}").alias(c) for c in ATTRIBUTES],
+        "customer_id", *[F.col(f"cur.{c}").alias(c) for c in attrs],
         F.col("cur.updated_ts").alias("updated_ts"), "versions",
     )
 

@@ -9,10 +9,10 @@ from tillroll.session import use_utc
 from tillroll.sources.dims import read_dim_customer
 
 
-def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_customers(spark: SparkSession, data_dir: str, attributes: list[str] | None = None) -> DataFrame:
     """The customer export reduced to one current row per customer."""
     use_utc(spark)
-    return current_customer_rows(read_dim_customer(spark, data_dir))
+    return current_customer_rows(read_dim_customer(spark, data_dir), attributes)
 
 
 def customer_current(spark: SparkSession, data_dir: str) -> DataFrame:

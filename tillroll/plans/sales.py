@@ -75,7 +75,7 @@ def customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("order_id").alias("orders"),
         _sum_money("item_amount").alias("total_revenue"),
     )
-    names = current_customers(spark, data_dir).select("customer_id", "customer_name")
+    names = current_customers(spark, data_dir, ["customer_name"]).select("customer_id", "customer_name")
     joined = per_customer.join(names, "customer_id", "left")
     return joined.select("customer_id", "customer_name", "orders", "total_revenue").orderBy(
         F.col("customer_id").asc_nulls_first()
@@ -169,7 +169,7 @@ def items_with_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user action with the current attributes of its customer."""
     act = facts.fact_user_activity(classified_events(spark, data_dir))
-    cust = current_customers(spark, data_dir).select(
+    cust = current_customers(spark, data_dir, ["customer_name", "segment", "country"]).select(
         F.col("customer_id").alias("user_id"), "customer_name", "segment", "country"
     )
     joined = act.join(cust, "user_id", "left")
