@@ -79,3 +79,41 @@ def test_order_state_merge_is_order_independent(spark, small_dir):
     assert forward.select(*cols).exceptAll(whole.select(*cols)).count() == 0
     assert backward.select(*cols).exceptAll(whole.select(*cols)).count() == 0
     assert whole.count() == forward.count() == backward.count()
+
+
+def test_live_views_equal_batch_answers(spark, small_dir):
+    from tillroll.operators import facts
+    from tillroll.plans import activity
+    from tillroll.streaming import live
+
+    c = events.classified_events(spark, small_dir)
+    inv = facts.fact_inventory(c)
+    want_stock = inv.groupBy("product_id", "warehouse_id").agg(
+        F.sum("quantity_change").alias("on_hand"), F.count("*").alias("movements"),
+        F.max("event_timestamp").alias("last_movement_ts"),
+    )
+    got_stock = live.stream_stock_on_hand(spark, small_dir)
+    assert got_stock.exceptAll(want_stock).count() == 0 and want_stock.exceptAll(got_stock).count() == 0
+
+    counts = live.window_event_counts(spark, small_dir)
+    assert counts.agg(F.sum("n")).first()[0] == events.route_events(spark, small_dir).count()
+
+    late = live.stream_late_events(spark, small_dir).select("message_id")
+    valid = events.union_valid_events(spark, small_dir)
+    assert late.join(valid, "message_id", "left_anti").count() == 0
+
+    rows = activity.activity_fact(spark, small_dir).where(F.col("user_id").isNotNull())
+    sessions = live.stream_session_windows(spark, small_dir)
+    assert sessions.agg(F.sum("actions")).first()[0] == rows.count()
+
+    top = live.stream_top_products_hourly(spark, small_dir)
+    assert top.groupBy("window_start").agg(F.max("rank").alias("r")).where(F.col("r") > 10).count() == 0
+
+
+def test_redelivery_views_keep_lowest_attempt(spark, odd_dir):
+    from tillroll.sources.bus import landed_messages
+    from tillroll.streaming import live
+
+    want = landed_messages(spark, odd_dir)
+    got = live.dedupe_redeliveries(spark, odd_dir)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
