@@ -83,3 +83,20 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("actions"),
         F.count_distinct("session_id").alias("sessions"),
     )
+
+
+def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that added to cart but never checked out, per day and platform.
+
+    Day is the UTC date of the session's first action and platform the
+    session's platform as stored. ``abandonment_rate`` is abandoned sessions
+    over carting sessions, null when no session carted.
+    """
+    s = session_summary_of(activity_fact(spark, data_dir))
+    per = s.groupBy(F.to_date("first_ts").alias("day"), "platform").agg(
+        F.count("*").alias("sessions"),
+        F.count(F.when(F.col("carted"), 1)).alias("carted"),
+        F.count(F.when(F.col("carted") & ~F.col("converted"), 1)).alias("abandoned"),
+    )
+    rate = F.when(F.col("carted") > 0, F.col("abandoned") / F.col("carted"))
+    return per.withColumn("abandonment_rate", rate)

@@ -289,3 +289,26 @@ def order_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     both = firsts.where(F.col("pending_ts").isNotNull() & F.col("delivered_ts").isNotNull())
     hours = (F.unix_micros("delivered_ts") - F.unix_micros("pending_ts")) / F.lit(3_600_000_000.0)
     return both.select("order_id", "pending_ts", "delivered_ts", hours.alias("hours"))
+
+
+def warehouse_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units moved per warehouse and day by reason, beside the warehouse's capacity.
+
+    Signs are kept as sent, so sales and damage are usually negative;
+    ``net_change`` sums every valid movement of the day.
+    """
+    inv = facts.fact_inventory(classified_events(spark, data_dir))
+
+    def by_reason(reason: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("reason") == reason, F.col("quantity_change"))), F.lit(0))
+
+    daily = inv.groupBy("warehouse_id", "event_date").agg(
+        by_reason("restock").cast("bigint").alias("restocked"),
+        by_reason("sale").cast("bigint").alias("sold"),
+        by_reason("return").cast("bigint").alias("returned"),
+        by_reason("damage").cast("bigint").alias("damaged"),
+        F.sum("quantity_change").alias("net_change"),
+        F.count("*").alias("movements"),
+    )
+    wh = read_dim_warehouse(spark, data_dir).select("warehouse_id", "warehouse_name", "capacity_units")
+    return daily.join(wh, "warehouse_id", "left")
