@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import contract, facts
 from tillroll.operators.events import classify, event_json, keep_rows
+from tillroll.operators.ranking import nearest_rank_percentiles
 from tillroll.operators.quality import (
     dq_inventory_range as _dq_range,
     dq_inventory_reason as _dq_reason,
@@ -19,7 +20,7 @@ from tillroll.operators.quality import (
     dq_order_total as _dq_total,
 )
 from tillroll.schemas import INVENTORY, ORDER, UNKNOWN
-from tillroll.session import use_utc
+from tillroll.session import materialize, use_utc
 from tillroll.sources.bus import landed_messages
 
 
@@ -211,19 +212,26 @@ def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingestion_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish lag behind event time per route and publish day, with nearest-rank percentiles.
 
-    Percentiles are exact nearest-rank values: ``percentile_disc`` over each
-    (route, day) group, which Spark evaluates as a sort-based aggregate per
-    group after one shuffle on the group key.
+    Counts, maximum and late share are plain partial aggregates. The exact
+    nearest-rank percentiles come from :func:`nearest_rank_percentiles` with
+    whole-second buckets, so a busy day is never held in one task: a bucket
+    holds at most a million distinct microsecond lags, and only the bucket
+    holding each wanted rank is sorted.
     """
     c = keep_rows(
         classified_events(spark, data_dir), F.col("event_time").isNotNull(), ["route", "publish_ts", "event_time"]
     )
     lag = (F.unix_micros("publish_ts") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     rows = c.select("route", F.to_date("publish_ts").alias("publish_date"), lag.alias("lag"))
-    return rows.groupBy("route", "publish_date").agg(
-        F.count("*").alias("messages"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").alias("p50"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY lag)").alias("p95"),
+    keys = ["route", "publish_date"]
+    # One count per distinct lag, written once, feeds both the summary and the percentiles.
+    values = materialize(rows.groupBy(*keys, "lag").agg(F.count("*").alias("n")), "lag_counts")
+    summary = values.groupBy(*keys).agg(
+        F.sum("n").alias("messages"),
         F.max("lag").alias("max_lag"),
-        F.avg(F.when(F.col("lag") > 60, 1.0).otherwise(0.0)).alias("late_share"),
+        (F.sum(F.when(F.col("lag") > 60, F.col("n")).otherwise(0)) / F.sum("n")).alias("late_share"),
+    )
+    pcts = nearest_rank_percentiles(values, keys, "lag", {"p50": 0.5, "p95": 0.95}, F.floor("lag"), "n")
+    return summary.join(pcts, keys, "left").select(
+        *keys, "messages", "p50", "p95", "max_lag", "late_share"
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -37,3 +37,15 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run."""
     return f"{shared_root(spark)}/tillroll/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a fresh work folder and read it back.
+
+    For intermediate results that a plan reads more than once: the input is
+    computed a single time, and the lineage is cut at shared storage, so a
+    lost executor costs a re-read rather than a recomputation.
+    """
+    path = f"{new_work_dir(df.sparkSession, purpose)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
