@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import items_total
 from tillroll.operators import contract, facts
 from tillroll.operators.events import classify, event_json, keep_rows
 from tillroll.operators.ranking import nearest_rank_percentiles
@@ -20,6 +21,8 @@ from tillroll.operators.quality import (
     dq_order_total as _dq_total,
 )
 from tillroll.schemas import INVENTORY, ORDER, UNKNOWN
+
+MONEY_SUM = "decimal(38,9)"
 from tillroll.session import materialize, use_utc
 from tillroll.sources.bus import landed_messages
 
@@ -235,3 +238,54 @@ def ingestion_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.join(pcts, keys, "left").select(
         *keys, "messages", "p50", "p95", "max_lag", "late_share"
     )
+
+
+# A business date's daily report is taken this long after the date ends (UTC).
+REPORT_DELAY_HOURS = 1
+
+
+def late_event_impact(spark: SparkSession, data_dir: str, report_delay_hours: int = REPORT_DELAY_HOURS) -> DataFrame:
+    """Fact rows published after their business date was reported, per fact table and date.
+
+    The report of date d is taken ``report_delay_hours`` after d ends (UTC);
+    a row is late when its message was published after that cutoff, so the
+    report has to be restated. Each valid message contributes its rows to
+    every fact table it feeds (an order one header row and one row per item
+    in the two line tables), in one pass and one partially aggregated
+    shuffle. ``late_amount`` is the money those late rows carry (order total
+    for headers, line amounts for lines; null for tables without money), and
+    ``max_delay_hours`` how far after the cutoff the latest row arrived.
+    """
+    c = keep_rows(
+        classified_events(spark, data_dir), "valid", ["route", "event_date", "publish_ts", "items", "total_amount"]
+    )
+    lines = F.size("items").cast("bigint")
+    line_money = items_total(F.col("items"))
+    no_money = F.lit(None).cast(MONEY_SUM)
+
+    def part(table: str, rows: F.Column, money: F.Column) -> F.Column:
+        return F.struct(F.lit(table).alias("fact_table"), rows.alias("rows"), money.cast(MONEY_SUM).alias("amount"))
+
+    parts = (
+        F.when(F.col("route") == ORDER, F.array(
+            part("fact_order_header", F.lit(1).cast("bigint"), F.col("total_amount")),
+            part("fact_order_item", lines, line_money),
+            part("fact_order", lines, line_money),
+        ))
+        .when(F.col("route") == INVENTORY, F.array(part("fact_inventory", F.lit(1).cast("bigint"), no_money)))
+        .otherwise(F.array(part("fact_user_activity", F.lit(1).cast("bigint"), no_money)))
+    )
+    cutoff = F.date_add("event_date", 1).cast("timestamp") + F.make_interval(hours=F.lit(report_delay_hours))
+    delay = (F.unix_micros("publish_ts") - F.unix_micros(cutoff)) / F.lit(3_600_000_000.0)
+    rows = c.select(
+        F.col("event_date").alias("business_date"), delay.alias("delay"), F.inline(parts)
+    )
+    late = F.col("delay") > 0
+    return rows.groupBy("fact_table", "business_date").agg(
+        F.sum("rows").alias("rows"),
+        F.coalesce(F.sum(F.when(late, F.col("rows"))), F.lit(0)).cast("bigint").alias("late_rows"),
+        F.sum(F.when(late, F.col("amount"))).cast(MONEY_SUM).alias("late_amount"),
+        F.max(F.when(late & (F.col("rows") > 0), F.col("delay"))).alias("max_delay_hours"),
+    ).withColumn(
+        "late_share", F.when(F.col("rows") > 0, F.col("late_rows") / F.col("rows"))
+    ).select("fact_table", "business_date", "rows", "late_rows", "late_share", "late_amount", "max_delay_hours")

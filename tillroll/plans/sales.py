@@ -312,3 +312,44 @@ def warehouse_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     wh = read_dim_warehouse(spark, data_dir).select("warehouse_id", "warehouse_name", "capacity_units")
     return daily.join(wh, "warehouse_id", "left")
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net order revenue per signup-month cohort and months since signup, cumulated.
+
+    Cohorts are the signup months of the current customer rows; each order
+    counts once at its current state, in the month of its order date. Orders
+    are first summed per customer and month, so the join with the customer
+    dimension sees one row per customer and month however many orders a
+    customer places. Orders of customers the dimension does not know have no
+    cohort and are left out. ``value_per_customer`` is the cumulative revenue
+    divided by the cohort's size.
+    """
+    cur = current_orders(classified_events(spark, data_dir)).where(F.col("customer_id").isNotNull())
+    per_month = cur.groupBy("customer_id", F.trunc("order_date", "month").alias("order_month")).agg(
+        F.count("*").alias("orders"), _sum_money("total_amount").alias("revenue")
+    )
+    cohorts = current_customers(spark, data_dir, ["signup_date"]).select(
+        "customer_id", F.trunc("signup_date", "month").alias("cohort_month")
+    )
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_customers"))
+    joined = per_month.join(cohorts, "customer_id")
+    offset = F.months_between("order_month", "cohort_month").cast("int")
+    monthly = joined.groupBy("cohort_month", offset.alias("months_since_signup")).agg(
+        F.count("*").alias("ordering_customers"),
+        F.sum("orders").alias("orders"),
+        _sum_money("revenue").alias("revenue"),
+    )
+    upto = (
+        Window.partitionBy("cohort_month")
+        .orderBy("months_since_signup")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    curve = monthly.join(sizes, "cohort_month").withColumn(
+        "cumulative_revenue", F.sum("revenue").over(upto).cast(MONEY_SUM)
+    )
+    return curve.select(
+        "cohort_month", "months_since_signup", "cohort_customers", "ordering_customers", "orders",
+        "revenue", "cumulative_revenue",
+        (F.col("cumulative_revenue") / F.col("cohort_customers")).cast(MONEY_SUM).alias("value_per_customer"),
+    )
