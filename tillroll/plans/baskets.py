@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.orders import current_orders
 from tillroll.plans.events import classified_events
+from tillroll.session import materialize
 
 ITEMSET_SUPPORT = 0.005
 RULE_MIN_CONFIDENCE = 0.2
@@ -28,6 +29,11 @@ def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets_of(current_orders(classified_events(spark, data_dir)))
 
 
+def stored_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baskets written once, for jobs that count them and then mine them."""
+    return materialize(baskets(spark, data_dir), "baskets")
+
+
 def basket_pair_counts_of(b: DataFrame, min_orders: int = PAIR_MIN_ORDERS) -> DataFrame:
     """Orders holding each unordered product pair, for pairs in at least ``min_orders`` orders.
 
@@ -85,7 +91,7 @@ def frequent_itemsets_of(b: DataFrame, support: float = ITEMSET_SUPPORT) -> Data
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return frequent_itemsets_of(baskets(spark, data_dir))
+    return frequent_itemsets_of(stored_baskets(spark, data_dir))
 
 
 def association_rules_of(itemsets: DataFrame, total: int, min_confidence: float = RULE_MIN_CONFIDENCE) -> DataFrame:
@@ -111,6 +117,6 @@ def association_rules_of(itemsets: DataFrame, total: int, min_confidence: float
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules 'customers who buy these also buy that' from the frequent itemsets."""
-    b = baskets(spark, data_dir).cache()
+    b = stored_baskets(spark, data_dir)
     total = b.count()
     return association_rules_of(frequent_itemsets_of(b), total)
