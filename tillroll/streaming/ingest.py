@@ -47,9 +47,24 @@ class IngestTargets:
         return f"{self.error_location.rstrip('/')}/invalid"
 
 
+def sink_input(classified: DataFrame) -> DataFrame:
+    """The classified columns the sinks read, and nothing else.
+
+    The parse intermediates (decoded text, object map, item maps) repeat the
+    payload and are dropped; the raw bytes are kept only for messages that
+    did not parse, the only ones whose dead letter carries them.
+    """
+    typed = sorted({c for cols in facts.SOURCE_COLUMNS.values() for c in cols} - {"event_date", "event_time"})
+    return classified.select(
+        "route", "valid", "parsed", "errors", "v", "event_type", "event_time", "event_date", "window_start",
+        *typed,
+        F.when(~F.col("parsed"), F.col("payload")).alias("payload"),
+    )
+
+
 def ingest_batch(messages: DataFrame, targets: IngestTargets, load_id: str) -> None:
     """Classify one batch of distinct messages and write every sink for ``load_id``."""
-    classified = classify(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = sink_input(classify(messages)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = keep_rows(classified, "valid", ["route", "window_start", "v"])
         storage.write_event_archive(
@@ -59,7 +74,7 @@ def ingest_batch(messages: DataFrame, targets: IngestTargets, load_id: str) -> N
         )
         rejected = keep_rows(
             classified, ~F.col("valid"),
-            ["errors", "v", "obj", "payload", "event_type", "event_time", "window_start"],
+            ["errors", "v", "parsed", "payload", "event_type", "event_time", "window_start"],
         )
         storage.write_dead_letters(rejected, targets.dead_letter_root, load_id)
         for table, model in facts.FACT_MODELS.items():
