@@ -5,10 +5,14 @@ fixed shape of its type: exactly the type's top-level keys, strings (or null)
 where text is expected, an items list of well-formed line objects, an address
 object, numeric money that fits decimal(27,9) and an integer stock change.
 Only conforming events meet the business rules; the rest become dead letters.
+The check and cast expressions do not depend on the input, so each is built
+once per process and reused by every job.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,20 +50,23 @@ def _all(*conds: Column) -> Column:
     return out
 
 
+@cache
+def _order_part_columns() -> dict[str, Column]:
+    is_order = F.col("route") == ORDER
+    items = F.try_variant_get(J.member(F.col("obj"), "items"), "$", "array<variant>")
+    return {
+        "item_maps": F.when(is_order, F.transform(items, J.as_object)),
+        "address": F.when(is_order, J.as_object(J.member(F.col("obj"), "shipping_address"))),
+    }
+
+
 def with_order_parts(routed: DataFrame) -> DataFrame:
     """Adds ``item_maps`` (each item as map<string, variant>) and ``address`` for orders.
 
     Items and the address are unpacked once so every later check and cast
     reads map entries instead of re-navigating the payload.
     """
-    is_order = F.col("route") == ORDER
-    items = F.try_variant_get(J.member(F.col("obj"), "items"), "$", "array<variant>")
-    return routed.withColumns(
-        {
-            "item_maps": F.when(is_order, F.transform(items, J.as_object)),
-            "address": F.when(is_order, J.as_object(J.member(F.col("obj"), "shipping_address"))),
-        }
-    )
+    return routed.withColumns(_order_part_columns())
 
 
 def _item_conforms(m: Column) -> Column:
@@ -113,9 +120,8 @@ def user_activity_conforms() -> Column:
     )
 
 
-def with_conformance(routed: DataFrame) -> DataFrame:
-    """Adds ``conforms`` and, for rejected rows, ``reject_errors`` naming the problem."""
-    parts = with_order_parts(routed)
+@cache
+def _conformance_columns() -> tuple[Column, Column, Column]:
     route = F.col("route")
     shape_ok = (
         F.when(route == ORDER, order_conforms())
@@ -123,7 +129,6 @@ def with_conformance(routed: DataFrame) -> DataFrame:
         .when(route == USER_ACTIVITY, user_activity_conforms())
         .otherwise(F.lit(False))
     )
-    checked = parts.withColumn("shape_ok", F.coalesce(shape_ok, F.lit(False)))
     conforms = F.col("shape_ok") & F.col("event_time").isNotNull()
     reason = (
         F.when((route == MALFORMED) & F.col("raw").isNull(), F.lit(E_NOT_UTF8))
@@ -132,8 +137,15 @@ def with_conformance(routed: DataFrame) -> DataFrame:
         .when(~F.col("shape_ok"), F.lit(E_SCHEMA))
         .otherwise(F.lit(E_NO_TIME))
     )
+    return F.coalesce(shape_ok, F.lit(False)), conforms, F.when(~F.col("conforms"), F.array(reason))
+
+
+def with_conformance(routed: DataFrame) -> DataFrame:
+    """Adds ``conforms`` and, for rejected rows, ``reject_errors`` naming the problem."""
+    shape_ok, conforms, reject_errors = _conformance_columns()
+    checked = with_order_parts(routed).withColumn("shape_ok", shape_ok)
     checked = checked.withColumn("conforms", conforms)
-    return checked.withColumn("reject_errors", F.when(~F.col("conforms"), F.array(reason)))
+    return checked.withColumn("reject_errors", reject_errors)
 
 
 ORDER_FIELDS = ["order_id", "customer_id", "status", "street", "city", "country", "items", "total_amount"]
@@ -157,6 +169,11 @@ def with_typed_fields(checked: DataFrame) -> DataFrame:
     order and repeated products, with extra item keys dropped; money is
     decimal(27,9) and quantities bigint.
     """
+    return checked.withColumns(_typed_columns())
+
+
+@cache
+def _typed_columns() -> dict[str, Column]:
     route, ok = F.col("route"), F.col("conforms")
     is_order = ok & (route == ORDER)
     is_inventory = ok & (route == INVENTORY)
@@ -181,7 +198,7 @@ def with_typed_fields(checked: DataFrame) -> DataFrame:
         "reason": text_of(F.col("obj"), "reason", is_inventory),
     }
     cols.update({k: text_of(F.col("obj"), k, is_activity) for k in ACTIVITY_FIELDS})
-    return checked.withColumns(cols)
+    return cols
 
 
 def _keep(classified: DataFrame, cond: Column, columns: list[str]) -> DataFrame:

@@ -2,12 +2,15 @@
 
 Each function adds columns to a DataFrame of distinct messages and keeps every
 row: nothing is dropped for its content. The JSON text is parsed exactly once
-into a VARIANT column ``v``; later steps navigate it.
+into a VARIANT column ``v``; later steps navigate it. The column expressions
+do not depend on the input, so each is built once per process.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import jsonvalue as J
@@ -24,14 +27,22 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     JSON object) and ``event_type`` (the top-level value when it is a string,
     kept exactly).
     """
+    out = messages
+    for stage in _parse_stages():
+        out = out.withColumns(stage)
+    return out
+
+
+@cache
+def _parse_stages() -> list[dict[str, Column]]:
     as_text = F.col("payload").cast("string")
-    decoded = messages.withColumn("raw", F.when(F.is_valid_utf8(as_text), as_text))
-    with_variant = decoded.withColumn("v", F.try_parse_json("raw"))
-    with_obj = with_variant.withColumn("obj", J.as_object(F.col("v")))
-    with_keys = with_obj.withColumn("keys", F.map_keys("obj")).withColumn("parsed", F.col("obj").isNotNull())
-    return with_keys.withColumn(
-        "event_type", F.when(F.col("parsed"), J.text(J.member(F.col("obj"), "event_type")))
-    )
+    return [
+        {"raw": F.when(F.is_valid_utf8(as_text), as_text)},
+        {"v": F.try_parse_json("raw")},
+        {"obj": J.as_object(F.col("v"))},
+        {"keys": F.map_keys("obj"), "parsed": F.col("obj").isNotNull()},
+        {"event_type": F.when(F.col("parsed"), J.text(J.member(F.col("obj"), "event_type")))},
+    ]
 
 
 def with_event_time(parsed: DataFrame) -> DataFrame:
@@ -41,12 +52,17 @@ def with_event_time(parsed: DataFrame) -> DataFrame:
     instant, null when the text is missing or not an ISO-8601 instant with an
     offset; ``event_date`` is its UTC date.
     """
+    event_time, event_date = _time_columns()
+    return parsed.withColumn("event_time", event_time).withColumn("event_date", event_date)
+
+
+@cache
+def _time_columns() -> tuple[Column, Column]:
     obj = F.col("obj")
     order_date = J.text(J.member(obj, "order_date"))
     timestamp = J.text(J.member(obj, "timestamp"))
     source = F.when(order_date.isNotNull() & (order_date != ""), order_date).otherwise(timestamp)
-    timed = parsed.withColumn("event_time", F.when(F.col("parsed"), to_instant(source)))
-    return timed.withColumn("event_date", F.to_date("event_time"))
+    return F.when(F.col("parsed"), to_instant(source)), F.to_date("event_time")
 
 
 def with_window(timed: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ never slip through as SQL null.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,6 +111,13 @@ def with_outcome(typed_all: DataFrame, inclusive_range: bool = False) -> DataFra
     and movements get their failed business rules in order; activity events
     have no rules. ``valid`` is true exactly when ``errors`` is empty.
     """
+    errors = _outcome_errors(inclusive_range)
+    with_errors = typed_all.withColumn("errors", errors)
+    return with_errors.withColumn("valid", F.size("errors") == 0)
+
+
+@cache
+def _outcome_errors(inclusive_range: bool) -> Column:
     route = F.col("route")
     order_failures = F.array_compact(
         F.array(*[F.when(~ok, F.lit(msg)) for ok, msg in order_rules()])
@@ -123,5 +132,4 @@ def with_outcome(typed_all: DataFrame, inclusive_range: bool = False) -> DataFra
         .when(route == "inventory", inventory_failures)
         .otherwise(empty)
     )
-    with_errors = typed_all.withColumn("errors", errors)
-    return with_errors.withColumn("valid", F.size("errors") == 0)
+    return errors
