@@ -32,8 +32,10 @@ def row_number_in_groups(
     groups, matched null-safely.
     """
     b = "__bucket"
-    keyed = df.withColumn(b, bucket)
     keys = [*group_cols, b]
+    # The input feeds both the numbering and the bucket counts; write it once
+    # so a costly input (such as parsed events) is computed a single time.
+    keyed = materialize(df.withColumn(b, bucket), "numbering_input")
     counts = keyed.groupBy(*keys).agg(F.count("*").alias("__n"))
     before = Window.partitionBy(*group_cols).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
