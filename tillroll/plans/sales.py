@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import line_amount
 from tillroll.operators import facts
+from tillroll.operators.events import keep_rows
 from tillroll.operators.orders import current_orders, order_state_from_valid
 from tillroll.plans.customers import current_customers
 from tillroll.plans.events import classified_events
+from tillroll.schemas import INVENTORY, ORDER, USER_ACTIVITY
 from tillroll.sources.dims import read_dim_product, read_dim_warehouse
 
 MONEY_SUM = "decimal(38,9)"
@@ -120,36 +123,81 @@ def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_sales_vs_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units sold beside net stock movement, each side summed before the join."""
-    c = classified_events(spark, data_dir)
-    sold = facts.fact_order_item(c).groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
-    stock = facts.fact_inventory(c).groupBy("product_id").agg(F.sum("quantity_change").alias("on_hand"))
-    # Null product ids form their own group on both sides; match them null-safely.
-    joined = sold.join(stock, sold["product_id"].eqNullSafe(stock["product_id"]), "left")
-    return joined.select(sold["product_id"], "units_sold", "on_hand")
+    """Units sold beside net stock movement per sold product, each side summed on its own.
+
+    Order lines and stock movements are read in one pass over the classified
+    events and co-grouped by product in one partially aggregated shuffle:
+    ``units_sold`` sums only line quantities and ``on_hand`` only movements
+    (null when the product has none), so no raw rows are ever paired and no
+    sum is multiplied. Null product ids form their own group.
+    """
+    rows = keep_rows(
+        classified_events(spark, data_dir),
+        F.col("route").isin(ORDER, INVENTORY) & F.col("valid"),
+        ["route", "items", "product_id", "quantity_change"],
+    )
+    nothing = F.lit(None).cast("bigint")
+    contributions = F.when(
+        F.col("route") == ORDER,
+        F.transform(
+            "items",
+            lambda it: F.struct(
+                it["product_id"].alias("pid"), it["quantity"].alias("sold"), nothing.alias("change"),
+                F.lit(True).alias("line"),
+            ),
+        ),
+    ).otherwise(
+        F.array(F.struct(
+            F.col("product_id").alias("pid"), nothing.alias("sold"), F.col("quantity_change").alias("change"),
+            F.lit(False).alias("line"),
+        ))
+    )
+    per_product = rows.select(F.inline(contributions)).groupBy(F.col("pid").alias("product_id")).agg(
+        F.sum("sold").alias("units_sold"), F.sum("change").alias("on_hand"), F.max("line").alias("has_lines")
+    )
+    return per_product.where("has_lines").select("product_id", "units_sold", "on_hand")
 
 
 def customer_orders_vs_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ordering customer: orders and revenue beside sessions and actions."""
-    c = classified_events(spark, data_dir)
-    buys = (
-        facts.fact_order(c)
-        .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.count_distinct("order_id").alias("orders"), _sum_money("item_amount").alias("revenue"))
-    )
-    visits = (
-        facts.fact_user_activity(c)
-        .where(F.col("user_id").isNotNull())
-        .groupBy(F.col("user_id").alias("customer_id"))
-        .agg(F.count_distinct("session_id").alias("sessions"), F.count("*").alias("actions"))
-    )
-    joined = buys.join(visits, "customer_id", "left")
-    return joined.select(
-        "customer_id", "orders", "revenue",
-        F.coalesce("sessions", F.lit(0)).alias("sessions"),
-        F.coalesce("actions", F.lit(0)).alias("actions"),
+    """Per ordering customer: orders and revenue beside sessions and actions.
+
+    Order lines and user actions are read in one pass and co-grouped by
+    customer (an action's user id is its customer id); each measure reads
+    only its own side, so the result equals aggregating each side before a
+    join, with one shuffle and no join.
+    """
+    rows = keep_rows(
+        classified_events(spark, data_dir),
+        F.col("route").isin(ORDER, USER_ACTIVITY) & F.col("valid"),
+        ["route", "items", "order_id", "customer_id", "user_id", "session_id"],
+    )
+    no_text = F.lit(None).cast("string")
+    no_money = F.lit(None).cast(MONEY_SUM)
+    contributions = F.when(
+        F.col("route") == ORDER,
+        F.transform(
+            "items",
+            lambda it: F.struct(
+                F.col("customer_id").alias("cid"), F.col("order_id").alias("order_id"),
+                line_amount(it["quantity"], it["price"]).cast(MONEY_SUM).alias("amount"),
+                no_text.alias("session_id"), F.lit(0).alias("action"), F.lit(True).alias("line"),
+            ),
+        ),
+    ).otherwise(
+        F.array(F.struct(
+            F.col("user_id").alias("cid"), no_text.alias("order_id"), no_money.alias("amount"),
+            F.col("session_id").alias("session_id"), F.lit(1).alias("action"), F.lit(False).alias("line"),
+        ))
+    )
+    keyed = rows.select(F.inline(contributions)).where(F.col("cid").isNotNull())
+    per_customer = keyed.groupBy(F.col("cid").alias("customer_id")).agg(
+        F.count_distinct("order_id").alias("orders"),
+        _sum_money("amount").alias("revenue"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.sum("action").cast("bigint").alias("actions"),
+        F.max("line").alias("has_lines"),
     )
+    return per_customer.where("has_lines").select("customer_id", "orders", "revenue", "sessions", "actions")
 
 
 def items_with_product(spark: SparkSession, data_dir: str) -> DataFrame:
