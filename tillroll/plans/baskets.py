@@ -66,8 +66,13 @@ def basket_pair_counts_of(b: DataFrame, min_orders: int = PAIR_MIN_ORDERS) -> Da
 
 
 def basket_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many net orders contain each product pair (pairs in at least three orders)."""
-    return basket_pair_counts_of(baskets(spark, data_dir))
+    """How many net orders contain each product pair (pairs in at least three orders).
+
+    The pruning reads the baskets twice (product counts, then the kept
+    lines), so it reads the stored baskets rather than parsing the landing
+    twice.
+    """
+    return basket_pair_counts_of(stored_baskets(spark, data_dir))
 
 
 def _min_support_for(total: int, support: float) -> float:
