@@ -105,6 +105,13 @@ def test_live_views_equal_batch_answers(spark, small_dir):
     rows = activity.activity_fact(spark, small_dir).where(F.col("user_id").isNotNull())
     sessions = live.stream_session_windows(spark, small_dir)
     assert sessions.agg(F.sum("actions")).first()[0] == rows.count()
+    want_sessions = rows.groupBy("user_id", F.session_window("event_timestamp", "30 minutes").alias("w")).agg(
+        F.count("*").alias("actions"), F.count_distinct("session_id").alias("distinct_session_ids")
+    ).select(
+        "user_id", F.col("w.start").alias("session_start"), F.col("w.end").alias("session_end"),
+        "actions", "distinct_session_ids",
+    )
+    assert sessions.exceptAll(want_sessions).count() == 0 and want_sessions.exceptAll(sessions).count() == 0
 
     top = live.stream_top_products_hourly(spark, small_dir)
     assert top.groupBy("window_start").agg(F.max("rank").alias("r")).where(F.col("r") > 10).count() == 0
