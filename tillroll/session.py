@@ -8,6 +8,8 @@ from the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +25,16 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
-    Reads ``spark.checkpoint.dir`` first, then the context's checkpoint folder,
-    then the SQL warehouse folder (shared storage on a cluster).
+    Reads ``spark.checkpoint.dir``, then the context's checkpoint folder. A
+    session on one machine may have neither and gets a temporary folder; on a
+    cluster that would be invisible to the executors, so it is an error there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="tillroll-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -39,7 +43,7 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/tillroll/{purpose}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, compression: str = "lz4_raw") -> DataFrame:
     """Write ``df`` once as Parquet under a fresh work folder and read it back.
 
     For intermediate results that a plan reads more than once: the input is
@@ -47,5 +51,5 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     lost executor costs a re-read rather than a recomputation.
     """
     path = f"{new_work_dir(df.sparkSession, purpose)}/data"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.parquet(path, compression=compression)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
