@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import packing, quality, secrets
+from tillroll.llm import decontamination, near_duplicates, packing, quality, secrets
 from tillroll.session import materialize
 
 
@@ -20,6 +20,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return quality.judge(docs, quality.trusted_documents(spark, data_dir)).where("kept").select("doc.*")
 
 
+def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return near_duplicates.keep_one_of_each(docs)
+
+
+def keep_unseen(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    return decontamination.without_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with live-looking credentials masked."""
     return secrets.redact(docs)
@@ -32,6 +42,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 STAGES = [
     ("quality rules", keep_good),
+    ("near duplicates", keep_distinct),
+    ("benchmark decontamination", keep_unseen),
     ("secret scan", mask_secrets),
     ("packing", pack_sequences),
 ]
