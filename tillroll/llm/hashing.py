@@ -89,20 +89,20 @@ def small_parts(batches: Iterator[pa.RecordBatch], column: str = "text", most: i
             yield batch.slice(start), texts[start:]
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 2_000) -> Iterator[pa.Table]:
-    """Regroups sorted batches so that no value of ``key`` is spread over two tables."""
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 500) -> Iterator[pa.Table]:
+    """Cuts sorted batches into tables of about ``rows`` rows; no value of ``key`` is spread over two."""
     held: list[pa.RecordBatch] = []
+    last = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        held.append(batch)
         keys = batch.column(key).to_numpy(zero_copy_only=False)
-        cut = int(np.flatnonzero(keys != keys[-1])[-1] + 1) if keys[0] != keys[-1] else 0
-        if len(held) > 1 and not cut and held[-2].column(key)[-1] != batch.column(key)[0]:
-            yield pa.Table.from_batches(held[:-1])
-            held = [batch]
-        elif cut and sum(b.num_rows for b in held) >= rows:
-            yield pa.Table.from_batches([*held[:-1], batch.slice(0, cut)])
-            held = [batch.slice(cut)]
+        start = 0
+        for cut in np.flatnonzero(np.concatenate([[last is not None and last != keys[0]], keys[1:] != keys[:-1]])).tolist():
+            if sum(b.num_rows for b in held) + cut - start >= rows:
+                yield pa.Table.from_batches([*held, batch.slice(start, cut - start)])
+                held, start = [], cut
+        held.append(batch.slice(start))
+        last = keys[-1]
     if held:
         yield pa.Table.from_batches(held)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.hashing import LOWER_BYTES, mix, read_words, small_parts, whole_groups, window_hashes
+from tillroll.llm.sides import counted_side
 from tillroll.llm.windows import window_rows
 from tillroll.session import materialize
 
@@ -102,7 +103,7 @@ def meet(members: DataFrame, group: str, node: str, weight: str, most: int) -> D
     sizes = materialize(members.groupBy(F.col(group).alias("of")).agg(
         F.count("*").alias("members"), F.ceil(F.sum(weight) * 2 / most).alias("blocks")).where("members > 1"), "group_sizes")
     blocks = F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks"))
-    dealt = members.join(sizes, F.col(group) == F.col("of")).withColumn("blocks", blocks).withColumn(
+    dealt = members.join(counted_side(sizes), F.col(group) == F.col("of")).withColumn("blocks", blocks).withColumn(
         "own", F.pmod(F.xxhash64(node), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     return dealt.withColumn("tile", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))).drop(
         "of", "members", "blocks", "own", "other")
@@ -124,7 +125,7 @@ def _forest(n: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[
 
 def _link(compare: Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "tile", rows=1):
+        for table in whole_groups(batches, "tile"):
             tiles = table.column("tile").to_numpy()
             edges = np.flatnonzero(np.concatenate([[True], tiles[1:] != tiles[:-1], [True]]))
             pairs = []
@@ -204,7 +205,8 @@ def near_duplicate_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
                     _by_signature(rule.percent))
     groups = materialize(connected_components(likely, "x", "y").join(classes.select("node", "n_shingles"), "node"), "likely_groups")
     tiles = materialize(meet(groups, "component", "node", "n_shingles", SHINGLES_AT_ONCE).select("tile", "node"), "group_tiles")
-    texts = tiles.join(docs.select(F.col("doc_id").alias("id"), "text"), F.col("node") == F.col("id")).select("tile", "node", "text")
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(counted_side(tiles), F.col("node") == F.col("id")).select(
+        "tile", "node", "text")
     links = connected_components(linked(texts, _by_sets(rule)), "x", "y")
     placed = materialize(classes.select("set_key", "node").join(links, "node", "left").select(
         F.col("set_key").alias("key"), F.coalesce("component", "node").alias("component")), "set_components")

@@ -21,12 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.hashing import BYTES, Words, read_words, small_parts, whole_groups, window_hashes
+from tillroll.llm.sides import counted_side
 from tillroll.session import materialize
 
 #: Minimisers with more strings than this have their windows counted across the cluster.
 LARGE_BUCKET = 20_000
-#: Repeated minimisers are sent to all executors if they take at most so many; else both sides are shuffled.
-BROADCAST_AT_MOST = 4_000_000
 
 
 def read_bytes(texts: list[bytes]) -> Words:
@@ -171,10 +170,9 @@ def repeated_spans(docs: DataFrame, unit: Unit, repeated: Callable[[Words, np.nd
     counted = materialize(
         docs.select("text").mapInArrow(_count_minimisers(unit), "minimiser long, n long")
         .groupBy("minimiser").agg(F.sum("n").alias("n")).where("n > 1"), "repeated_minimisers")
-    total, most = counted.agg(F.count("*"), F.max("n")).first()
-    known = F.broadcast(counted) if total <= BROADCAST_AT_MOST else counted
+    most = counted.agg(F.max("n")).first()[0]
     strings = docs.select("doc_id", "mark", "text").mapInArrow(
-        _pack(unit), f"minimiser long, doc_id {id_type}, mark long, start long, body binary").join(known, "minimiser")
+        _pack(unit), f"minimiser long, doc_id {id_type}, mark long, start long, body binary").join(counted_side(counted), "minimiser")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = f"doc_id {id_type}, mark long, low long, high long"
     found = strings.where(F.col("n") <= LARGE_BUCKET).drop("n").repartition(tasks, "minimiser").sortWithinPartitions(
@@ -204,10 +202,9 @@ def cut_spans(docs: DataFrame, spans: DataFrame, unit: Unit) -> DataFrame:
         docs["doc_id"], "text", F.col("spans.low").alias("low"), F.col("spans.high").alias("high"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, texts in small_parts(batches):
             out = []
-            for text, low, high in zip(*(batch.column(c) for c in ("text", "low", "high"))):
-                data = (text.as_py() or "").encode()
+            for data, low, high in zip(texts, batch.column("low"), batch.column("high")):
                 units = data.split() if unit.gap else data
                 edge = np.zeros(len(units) + 1, np.int64)
                 if low.is_valid:
