@@ -3,7 +3,7 @@
 Two multinomials over hashed n-grams are compared: one counted on trusted
 documents, one on the whole corpus. A document's score is the mean log ratio
 of its n-grams, so length doesn't matter. Text that reads like the trusted set
-scores near or above zero; markup debris, shouting and tables score far below.
+scores near zero; markup debris, shouting and tables score far below.
 
 Everything runs as column functions and DataFrame-based estimators in the JVM.
 """
@@ -18,14 +18,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import materialize
+
 #: Words per n-gram.
 NGRAM = 1
 #: n-grams are hashed into this many buckets; the count tables have that size whatever the corpus.
 BUCKETS = 32_768
 #: Trusted documents that are used at most, those with the smallest hash of their id.
 TRUSTED_AT_MOST = 20_000
+#: Added to each count, so that no n-gram is impossible.
+SMOOTHING = 1.0
 #: Documents with a lower score are rejected.
-LEAST_SCORE = -0.25
+LEAST_SCORE = -0.45
 _SPACES = "\t\n\x0b\f\r"
 
 
@@ -87,32 +91,39 @@ def with_ngrams(docs: DataFrame) -> DataFrame:
         "n_grams", F.greatest(F.size("words") - (NGRAM - 1), F.lit(0)))
 
 
-def fit_multinomials(docs: DataFrame, trusted: DataFrame) -> NaiveBayesModel | None:
+def fit_multinomials(docs: DataFrame, trusted: DataFrame) -> tuple[NaiveBayesModel, float] | None:
     """The n-gram frequencies of the corpus (class 0) and of its trusted documents (class 1).
 
     ``docs`` has (doc_id, text), ``trusted`` doc_id. Every document counts in
-    the corpus. None if ``docs`` is empty or holds no trusted document.
+    the corpus. The second part is the mean log ratio of the trusted documents.
+    None if ``docs`` holds no trusted document with an n-gram.
     """
-    chosen = trusted.select(F.col("doc_id").alias("good")).where("good is not null").distinct().orderBy(
-        F.xxhash64("good"), "good").limit(TRUSTED_AT_MOST)
-    classes = F.when(F.col("good").isNotNull(), F.array(F.lit(0.0), F.lit(1.0))).otherwise(F.array(F.lit(0.0)))
+    chosen = materialize(trusted.select(F.col("doc_id").alias("good")).where("good is not null").distinct().orderBy(
+        F.xxhash64("good"), "good").limit(TRUSTED_AT_MOST), "trusted_documents")
     words = docs.select("doc_id", split_words(F.col("text")).alias("words"))
+    own = words.join(F.broadcast(chosen), F.col("doc_id") == F.col("good"), "left_semi").where(F.size("words") >= NGRAM)
+    if own.isEmpty():
+        return None
+    classes = F.when(F.col("good").isNotNull(), F.array(F.lit(0.0), F.lit(1.0))).otherwise(F.array(F.lit(0.0)))
     counted = with_ngrams(words).join(F.broadcast(chosen), F.col("doc_id") == F.col("good"), "left").select(
         "features", F.explode(classes).alias("label"))
-    if docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("good"), "left_semi").isEmpty():
-        return None
-    return NaiveBayes(smoothing=1.0).fit(counted)
+    model = NaiveBayes(smoothing=SMOOTHING).fit(counted)
+    return model, likelihood_score(own, (model, 0.0)).agg(F.avg("score")).first()[0]
+
 
+def likelihood_score(scored: DataFrame, fitted: tuple[NaiveBayesModel, float] | None) -> DataFrame:
+    """Adds ``score``: the mean log ratio of a document's n-grams, less that of trusted documents.
 
-def likelihood_score(scored: DataFrame, model: NaiveBayesModel | None) -> DataFrame:
-    """Adds ``score``, the mean log ratio of a document's n-grams; 0 without n-grams or model."""
-    if model is None:
+    It is 0 without n-grams or without a model.
+    """
+    if fitted is None:
         return scored.withColumn("score", F.lit(0.0))
+    model, usual = fitted
     corpus, trusted = model.pi.toArray()
     raw = vector_to_array("rawPrediction")
     return model.transform(with_ngrams(scored)).withColumn("score", F.when(
-        F.col("n_grams") > 0, (raw[1] - raw[0] - F.lit(float(trusted - corpus))) / F.col("n_grams")).otherwise(0.0)).drop(
-        "features", "n_grams", "grams", "rawPrediction", "probability", "prediction")
+        F.col("n_grams") > 0, (raw[1] - raw[0] - F.lit(float(trusted - corpus))) / F.col("n_grams") - F.lit(usual)).otherwise(
+        0.0)).drop("features", "n_grams", "grams", "rawPrediction", "probability", "prediction")
 
 
 def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
