@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import events
 from tillroll.sources.bus import deduplicate_messages, read_bus_messages
-from tillroll.streaming import order_state
+from tillroll.streaming import live, order_state
 from tillroll.streaming.ingest import IngestTargets, run_backfill, sink_counts, start_stream_ingest
 
 
@@ -59,6 +59,36 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, small_dir, landing)
     assert streamed["fact_order_header"] == events.fact_order_header(spark, small_dir).count()
 
 
+def test_late_landings_and_redeliveries(spark, small_dir):
+    """The newest file lands first, one file per batch; then everything is delivered again."""
+    folder = tempfile.mkdtemp(prefix="late-")
+    table = pq.read_table(f"{small_dir}/bus_messages.parquet").sort_by([("publish_ts", "descending")])
+    step = -(-table.num_rows // 4)
+
+    def land(number, rows):
+        path = os.path.join(folder, f"bus_messages-{number}.parquet")
+        pq.write_table(rows, path)
+        os.utime(path, (1_000_000 + number, 1_000_000 + number))
+
+    for i in range(4):
+        land(i, table.slice(i * step, step))
+    expected = set(table.column("message_id").to_pylist())
+    root = tempfile.mkdtemp(prefix="late-run-")
+    targets = _targets(root)
+    for again in (False, True):
+        if again:
+            land(9, table)
+        start_stream_ingest(spark, folder, targets, f"{root}/ckpt", "bus_messages*", max_files_per_trigger=1).awaitTermination()
+        counts = {r["sink"]: r["rows"] for r in sink_counts(spark, targets).collect()}
+        assert counts["event_archive"] + counts["dead_letters"] == len(expected)
+    stored = live.drain(spark, folder, "late", lambda m: m.select("message_id"), max_files_per_trigger=1)
+    assert sorted(r[0] for r in spark.read.parquet(stored).select("message_id").collect()) == sorted(expected)
+    order_state.start_order_state_stream(spark, folder, f"{root}/orders", 1).awaitTermination()
+    late = order_state.read_current_state(spark, f"{root}/orders")
+    whole = order_state.batch_state(deduplicate_messages(read_bus_messages(spark, f"{small_dir}/bus_messages.parquet")))
+    assert sorted(map(str, late.collect())) == sorted(map(str, whole.select(*late.columns).collect()))
+
+
 def test_fact_tables_must_exist(spark, small_dir):
     from tillroll.operators import facts
     from tillroll.sinks.storage import append_fact

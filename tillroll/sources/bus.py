@@ -69,31 +69,6 @@ def deduplicate_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def deduplicate_message_stream(stream: DataFrame, horizon: str = "3 days") -> DataFrame:
-    """Streaming redelivery removal with bounded state.
-
-    Copies of a message share its publish time, and redeliveries arrive within
-    ``horizon`` of it, so state for a message id is dropped once the publish
-    time watermark passes it by the horizon.
-    """
-    return stream.withWatermark("publish_ts", horizon).dropDuplicatesWithinWatermark(["message_id"])
-
-
-def lowest_attempt_stream(stream: DataFrame, horizon: str = "3 days") -> DataFrame:
-    """Streaming reduction to the lowest delivery attempt per message id, with bounded state.
-
-    A streaming aggregation keyed by (message_id, publish_ts) keeps the
-    minimum of a struct led by ``delivery_attempt``; copies share the publish
-    time, so state for a message is evicted once the publish-time watermark
-    passes it by ``horizon``. Run in update mode, every batch emits the
-    current minimum of the message ids it touched; the newest emitted row per
-    id is the answer, whatever order the attempts arrived in.
-    """
-    best = F.min(F.struct("delivery_attempt", "ordering_key", "payload")).alias("m")
-    agg = stream.withWatermark("publish_ts", horizon).groupBy("message_id", "publish_ts").agg(best)
-    return agg.select("message_id", "m.delivery_attempt", "publish_ts", "m.ordering_key", "m.payload")
-
-
 def landed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct messages of the bus table in ``data_dir``."""
     return deduplicate_messages(read_bus_messages(spark, table_path(data_dir, BUS_TABLE)))

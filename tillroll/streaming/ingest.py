@@ -10,7 +10,7 @@ before the batch is formed.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -21,7 +21,8 @@ from tillroll.operators import facts
 from tillroll.operators.events import classify, event_json, keep_rows
 from tillroll.session import use_utc
 from tillroll.sinks import storage
-from tillroll.sources.bus import deduplicate_message_stream, deduplicate_messages, read_bus_messages, read_bus_stream
+from tillroll.sources.bus import deduplicate_messages, read_bus_messages, read_bus_stream
+from tillroll.sources.ledger import open_ledger, record_messages, unseen_messages
 
 SINKS = (
     "event_archive", "dead_letters", "fact_order_header", "fact_order_item", "fact_order",
@@ -83,9 +84,11 @@ def ingest_batch(messages: DataFrame, targets: IngestTargets, load_id: str) -> N
         classified.unpersist()
 
 
-def stream_id(checkpoint_location: str) -> str:
-    """A stable id per checkpoint, so load ids never repeat across checkpoints."""
-    return hashlib.sha1(checkpoint_location.encode()).hexdigest()[:12]
+def stream_id(spark: SparkSession, checkpoint_location: str) -> str:
+    """An id kept inside the checkpoint, so that a new checkpoint never repeats the load ids of an old one."""
+    path = f"{checkpoint_location}/stream_id"
+    spark.createDataFrame([(uuid.uuid4().hex[:12],)], "id string").coalesce(1).write.mode("ignore").text(path)
+    return spark.read.text(path).first()[0]
 
 
 def start_stream_ingest(
@@ -105,12 +108,16 @@ def start_stream_ingest(
     """
     use_utc(spark)
     storage.setup_fact_tables(spark, targets.database, targets.table_location)
-    sid = stream_id(checkpoint_location)
-    source = deduplicate_message_stream(read_bus_stream(spark, input_location, file_glob, max_files_per_trigger))
+    sid = stream_id(spark, checkpoint_location)
+    ledger = f"{targets.table_location}/message_ledger"
+    open_ledger(spark, ledger)
+    source = read_bus_stream(spark, input_location, file_glob, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        # Within one micro-batch keep the lowest delivery attempt per message id.
-        ingest_batch(deduplicate_messages(batch), targets, f"{sid}-{batch_id:010d}")
+        load_id = f"{sid}-{batch_id:010d}"
+        messages = unseen_messages(batch, ledger, load_id)
+        ingest_batch(messages, targets, load_id)
+        record_messages(messages, ledger, load_id)
 
     writer = source.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.events import classify
 from tillroll.operators.orders import STATE_FIELDS, order_state_from_valid, reduce_to_current, status_rank
 from tillroll.session import new_work_dir, use_utc
-from tillroll.sources.bus import bus_stream_of, deduplicate_message_stream, deduplicate_messages
+from tillroll.sources.bus import bus_stream_of
+from tillroll.sources.ledger import open_ledger, record_messages, unseen_messages
 
 STATE_COLUMNS = ["order_id", *STATE_FIELDS, "message_id", "first_published", "last_published", "messages"]
 OUTPUT_COLUMNS = [
@@ -61,15 +62,19 @@ def _version_path(root: str, batch_id: int) -> str:
 def start_order_state_stream(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None):
     """Start the merge stream; version ``b`` of the table is written by batch ``b``."""
     use_utc(spark)
-    stream = deduplicate_message_stream(bus_stream_of(spark, data_dir, max_files_per_trigger))
+    ledger = f"{root}/ledger"
+    open_ledger(spark, ledger)
+    stream = bus_stream_of(spark, data_dir, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        update = batch_state(deduplicate_messages(batch))
+        messages = unseen_messages(batch, ledger, str(batch_id))
+        update = batch_state(messages)
         session = batch.sparkSession
         if batch_id > 0:
             previous = session.read.parquet(_version_path(root, batch_id - 1))
             update = merge_states(previous, update)
         update.select(*STATE_COLUMNS).write.mode("overwrite").parquet(_version_path(root, batch_id))
+        record_messages(messages, ledger, str(batch_id))
 
     return (
         stream.writeStream.foreachBatch(each_batch)
