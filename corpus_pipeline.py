@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, near_duplicates, packing, quality, secrets
 from tillroll.session import materialize
@@ -17,7 +18,9 @@ from tillroll.session import materialize
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.judge(docs, quality.trusted_documents(spark, data_dir)).where("kept").select("doc.*")
+    judged = quality.judge(docs, quality.trusted_documents(spark, data_dir))
+    # A filter would be pushed below the measures and repeat each of them many times; a generator isn't.
+    return judged.select(F.inline(F.when(F.col("kept"), F.array("doc"))))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
