@@ -106,7 +106,7 @@ def order_shape_ok(o):
             return False
         if not _is_int(it["quantity"]) or not _is_num(it["price"]) or _money(it["price"]) is None:
             return False
-        if abs(it["quantity"]) >= 10**10:
+        if abs(it["quantity"] * _money(it["price"])) >= MONEY_LIMIT:
             return False
     a = o["shipping_address"]
     if not isinstance(a, dict) or not {"street", "city", "country"} <= set(a):

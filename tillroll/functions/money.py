@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tillroll.schemas import MONEY_SQL
 
-# decimal(10,0) x decimal(27,9) yields decimal(38,9): the product is exact.
-QUANTITY_FACTOR_SQL = "decimal(10,0)"
-
-
 def line_amount(quantity: Column, price: Column) -> Column:
-    """quantity x price rounded to cents, half to even, in exact decimals."""
-    product = quantity.try_cast(QUANTITY_FACTOR_SQL) * price
+    """quantity x price rounded to cents, half to even, in exact decimals.
+
+    Any quantity multiplies exactly with a price under a billion, and smaller
+    ones with any price. Null if the amount does not fit the money type.
+    """
+    # Both products have type decimal(38,9), the widest that keeps every digit.
+    usual = quantity.cast("decimal(19,0)") * price.try_cast("decimal(18,9)")
+    product = F.coalesce(usual, quantity.try_cast("decimal(10,0)") * price)
     return F.bround(product, 2).try_cast(MONEY_SQL)
 
 
