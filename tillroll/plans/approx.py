@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import facts
@@ -15,6 +17,8 @@ DISTINCT_RSD = 0.01
 HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
+# Products a frequent-items sketch follows at a time; its error is a few lines in this many.
+SKETCH_ITEMS = 10_000
 
 
 def approx_distinct_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,16 +58,17 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_top_products(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
     """Heavy-hitter products by order lines.
 
-    Line counts per product come from one aggregation whose partial step keeps
-    one counter per product and input split; the per-product table is as small
-    as the catalogue, and the total line count is summed over it. Products at
-    or above three quarters of ``support`` of all lines are reported, which
-    reports every product at ``support`` and none below half of it.
+    One pass keeps a frequent-items sketch of fixed size per split and merges
+    the sketches. Products estimated at three quarters of ``support`` or more
+    are reported; the sketch's error is far below the remaining quarter, so
+    every product at ``support`` is there and none below half of it.
     """
     items = facts.fact_order_item(classified_events(spark, data_dir))
-    counts = items.groupBy("product_id").agg(F.count("*").alias("est_lines"))
-    total = F.sum("est_lines").over(Window.partitionBy())
-    with_total = counts.withColumn("n", total)
-    return with_total.where(F.col("est_lines") >= F.lit(0.75 * support) * F.col("n")).select(
-        "product_id", "est_lines"
+    least = 0.75 * support
+    top = items.agg(
+        F.count("*").alias("lines"),
+        F.expr(f"approx_top_k(product_id, {math.ceil(1 / least)}, {SKETCH_ITEMS})").alias("top"),
+    )
+    return top.select("lines", F.inline("top")).where(F.col("count") >= least * F.col("lines")).select(
+        F.col("item").alias("product_id"), F.col("count").alias("est_lines")
     )

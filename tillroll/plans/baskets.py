@@ -26,7 +26,7 @@ def baskets_of(current: DataFrame) -> DataFrame:
 
 
 def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baskets_of(current_orders(classified_events(spark, data_dir)))
+    return baskets_of(current_orders(classified_events(spark, data_dir), "items"))
 
 
 def stored_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,44 +35,18 @@ def stored_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_pair_counts_of(b: DataFrame, min_orders: int = PAIR_MIN_ORDERS) -> DataFrame:
-    """Orders holding each unordered product pair, for pairs in at least ``min_orders`` orders.
-
-    Apriori pruning first keeps only products that are themselves in
-    ``min_orders`` baskets (a pair can be no more frequent than either of its
-    products); pairs are then formed per basket from those products alone.
-    """
-    per_product = b.select("order_id", F.explode("items").alias("p"))
-    frequent = per_product.groupBy("p").agg(F.count("*").alias("n")).where(F.col("n") >= min_orders)
-    kept = per_product.join(frequent.select("p"), "p", "left_semi")
-    pruned = kept.groupBy("order_id").agg(F.array_sort(F.collect_list("p")).alias("ps"))
-    idx = F.sequence(F.lit(0), F.size("ps") - 1)
-    pairs = pruned.where(F.size("ps") >= 2).select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    idx,
-                    lambda i: F.transform(
-                        F.slice("ps", i + 2, F.size("ps")),
-                        lambda q: F.struct(F.element_at("ps", i + 1).alias("a"), q.alias("b")),
-                    ),
-                )
-            )
-        ).alias("pr")
-    )
-    counted = pairs.groupBy(F.col("pr.a").alias("product_a"), F.col("pr.b").alias("product_b")).agg(
-        F.count("*").alias("orders")
+    """Orders holding each unordered product pair, for pairs in at least ``min_orders`` orders."""
+    # Baskets are sorted, so each product pairs with those after it.
+    pairs = b.select("items", F.posexplode("items").alias("i", "product_a")).select(
+        "product_a", F.explode(F.expr("slice(items, i + 2, size(items))")).alias("product_b")
     )
+    counted = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("orders"))
     return counted.where(F.col("orders") >= min_orders)
 
 
 def basket_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many net orders contain each product pair (pairs in at least three orders).
-
-    The pruning reads the baskets twice (product counts, then the kept
-    lines), so it reads the stored baskets rather than parsing the landing
-    twice.
-    """
-    return basket_pair_counts_of(stored_baskets(spark, data_dir))
+    """How many net orders contain each product pair (pairs in at least three orders)."""
+    return basket_pair_counts_of(baskets(spark, data_dir))
 
 
 def _min_support_for(total: int, support: float) -> float:
@@ -124,4 +98,5 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules 'customers who buy these also buy that' from the frequent itemsets."""
     b = stored_baskets(spark, data_dir)
     total = b.count()
-    return association_rules_of(frequent_itemsets_of(b), total)
+    # The rules join the itemsets with themselves twice; stored, they are mined once.
+    return association_rules_of(materialize(frequent_itemsets_of(b), "itemsets"), total)

@@ -24,6 +24,7 @@ from tillroll.operators.orders import current_orders, order_state_from_valid
 from tillroll.plans.customers import current_customers
 from tillroll.plans.events import classified_events
 from tillroll.schemas import INVENTORY, ORDER, USER_ACTIVITY
+from tillroll.session import materialize
 from tillroll.sources.dims import read_dim_product, read_dim_warehouse
 
 MONEY_SUM = "decimal(38,9)"
@@ -215,11 +216,16 @@ def items_with_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user action with the current attributes of its customer."""
+    """Every user action with the current attributes of its customer.
+
+    The current customers are stored first: adaptive execution splits a hot
+    user, or the many actions without one, only if both sides of the join come
+    straight from a shuffle.
+    """
     act = facts.fact_user_activity(classified_events(spark, data_dir))
-    cust = current_customers(spark, data_dir, ["customer_name", "segment", "country"]).select(
+    cust = materialize(current_customers(spark, data_dir, ["customer_name", "segment", "country"]).select(
         F.col("customer_id").alias("user_id"), "customer_name", "segment", "country"
-    )
+    ), "current_customers")
     joined = act.join(cust, "user_id", "left")
     return joined.select(
         "user_id", "session_id", "platform", "activity_type", "event_timestamp",

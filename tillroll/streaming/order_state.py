@@ -6,7 +6,8 @@ the message count. Merging state with a batch is a union followed by the same
 associative reduction, so batches can arrive in any order, a late batch of
 older messages never overwrites newer state, and a replayed batch rewrites
 its own version of the table. Each batch writes a complete new version: the
-write cuts the lineage, and readers always see a finished version.
+write cuts the lineage. A version is listed once it is written, so readers
+never see an unfinished one.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.events import classify
-from tillroll.operators.orders import STATE_FIELDS, order_state_from_valid, reduce_to_current, status_rank
+from tillroll.operators.orders import HEADER_FIELDS, order_state_from_valid, reduce_to_current, status_rank
 from tillroll.session import new_work_dir, use_utc
 from tillroll.sources.bus import bus_stream_of
 from tillroll.sources.ledger import open_ledger, record_messages, unseen_messages
 
-STATE_COLUMNS = ["order_id", *STATE_FIELDS, "message_id", "first_published", "last_published", "messages"]
+STATE_COLUMNS = ["order_id", *HEADER_FIELDS, "message_id", "first_published", "last_published", "messages"]
 OUTPUT_COLUMNS = [
     "order_id", "customer_id", "order_date", "status", "total_amount",
     "first_published", "last_published", "messages",
@@ -35,7 +36,7 @@ def merge_states(a: DataFrame, b: DataFrame) -> DataFrame:
             F.col("last_published").alias("publish_ts"),
             status_rank(F.col("status")).alias("status_rank"),
             F.col("message_id").alias("message_id"),
-            *[F.col(c).alias(c) for c in STATE_FIELDS],
+            *[F.col(c).alias(c) for c in HEADER_FIELDS],
         )
     ).alias("cur")
     merged = both.groupBy("order_id").agg(
@@ -45,7 +46,7 @@ def merge_states(a: DataFrame, b: DataFrame) -> DataFrame:
         F.sum("messages").alias("messages"),
     )
     return merged.select(
-        "order_id", *[F.col(f"cur.{c}").alias(c) for c in STATE_FIELDS],
+        "order_id", *[F.col(f"cur.{c}").alias(c) for c in HEADER_FIELDS],
         F.col("cur.message_id").alias("message_id"), "first_published", "last_published", "messages",
     )
 
@@ -64,6 +65,7 @@ def start_order_state_stream(spark: SparkSession, data_dir: str, root: str, max_
     use_utc(spark)
     ledger = f"{root}/ledger"
     open_ledger(spark, ledger)
+    spark.createDataFrame([], "id long").write.mode("ignore").parquet(f"{root}/finished")
     stream = bus_stream_of(spark, data_dir, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -74,6 +76,7 @@ def start_order_state_stream(spark: SparkSession, data_dir: str, root: str, max_
             previous = session.read.parquet(_version_path(root, batch_id - 1))
             update = merge_states(previous, update)
         update.select(*STATE_COLUMNS).write.mode("overwrite").parquet(_version_path(root, batch_id))
+        session.range(batch_id, batch_id + 1, 1, 1).write.mode("append").parquet(f"{root}/finished")
         record_messages(messages, ledger, str(batch_id))
 
     return (
@@ -86,17 +89,13 @@ def start_order_state_stream(spark: SparkSession, data_dir: str, root: str, max_
 
 def read_current_state(spark: SparkSession, root: str) -> DataFrame:
     """The latest finished version of the order-state table."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/state")
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    versions = sorted(
-        s.getPath().getName() for s in fs.listStatus(jvm_path) if s.getPath().getName().startswith("batch=")
-    ) if fs.exists(jvm_path) else []
-    if not versions:
+    last = spark.read.schema("id long").parquet(f"{root}/finished").agg(F.max("id")).first()[0]
+    if last is None:
         return spark.createDataFrame(
             [], "order_id string, customer_id string, order_date date, status string, total_amount decimal(27,9), "
             "first_published timestamp, last_published timestamp, messages bigint",
         )
-    return spark.read.parquet(f"{root}/state/{versions[-1]}").select(*OUTPUT_COLUMNS)
+    return spark.read.parquet(_version_path(root, last)).select(*OUTPUT_COLUMNS)
 
 
 def order_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
