@@ -10,7 +10,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, near_duplicates, packing, quality, secrets
 from tillroll.session import materialize
