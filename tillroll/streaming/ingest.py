@@ -21,7 +21,7 @@ from tillroll.operators import facts
 from tillroll.operators.events import classify, event_json, keep_rows
 from tillroll.session import use_utc
 from tillroll.sinks import storage
-from tillroll.sources.bus import deduplicate_messages, read_bus_messages, read_bus_stream
+from tillroll.sources.bus import MESSAGE_COLUMNS, deduplicate_messages, read_bus_messages, read_bus_stream
 from tillroll.sources.ledger import open_ledger, record_messages, unseen_messages
 
 SINKS = (
@@ -93,7 +93,7 @@ def stream_id(spark: SparkSession, checkpoint_location: str) -> str:
 
 def start_stream_ingest(
     spark: SparkSession,
-    input_location: str,
+    source: DataFrame | str,
     targets: IngestTargets,
     checkpoint_location: str,
     file_glob: str | None = None,
@@ -103,15 +103,19 @@ def start_stream_ingest(
 ):
     """Start the checkpointed streaming ingestion; returns the StreamingQuery.
 
-    ``available_now`` drains what has landed and stops (backfills, tests);
-    otherwise the job runs continuously on ``processing_time`` triggers.
+    ``source`` is a streaming DataFrame with the message columns, from any
+    connector, or the folder in which message files land. The file settings
+    apply to a folder only. ``available_now`` drains what has landed and stops
+    (backfills, tests); otherwise the job runs continuously on
+    ``processing_time`` triggers.
     """
     use_utc(spark)
     storage.setup_fact_tables(spark, targets.database, targets.table_location)
     sid = stream_id(spark, checkpoint_location)
     ledger = f"{targets.table_location}/message_ledger"
     open_ledger(spark, ledger)
-    source = read_bus_stream(spark, input_location, file_glob, max_files_per_trigger)
+    if isinstance(source, str):
+        source = read_bus_stream(spark, source, file_glob, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         load_id = f"{sid}-{batch_id:010d}"
@@ -119,7 +123,7 @@ def start_stream_ingest(
         ingest_batch(messages, targets, load_id)
         record_messages(messages, ledger, load_id)
 
-    writer = source.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_location)
+    writer = source.select(*MESSAGE_COLUMNS).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute"
     )
