@@ -72,24 +72,26 @@ def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_sales_of(facts.fact_order_item(classified_events(spark, data_dir)))
 
 
-def customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per customer: current name, distinct orders and line revenue from the wide fact."""
-    wide = facts.fact_order(classified_events(spark, data_dir))
-    per_customer = wide.groupBy("customer_id").agg(
+def customer_sales_of(orders: DataFrame, names: DataFrame) -> DataFrame:
+    """``orders`` is the wide order fact, ``names`` has one row (customer_id, customer_name) per customer."""
+    per_customer = orders.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("orders"),
         _sum_money("item_amount").alias("total_revenue"),
     )
-    names = current_customers(spark, data_dir, ["customer_name"]).select("customer_id", "customer_name")
     joined = per_customer.join(names, "customer_id", "left")
     return joined.select("customer_id", "customer_name", "orders", "total_revenue").orderBy(
         F.col("customer_id").asc_nulls_first()
     )
 
 
-def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products ranked by units returned to stock."""
-    inv = facts.fact_inventory(classified_events(spark, data_dir))
-    returns = inv.where(F.col("reason") == "return")
+def customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: current name, distinct orders and line revenue from the wide fact."""
+    names = current_customers(spark, data_dir, ["customer_name"]).select("customer_id", "customer_name")
+    return customer_sales_of(facts.fact_order(classified_events(spark, data_dir)), names)
+
+
+def product_returns_of(inventory: DataFrame) -> DataFrame:
+    returns = inventory.where(F.col("reason") == "return")
     return (
         returns.groupBy("product_id")
         .agg(F.sum("quantity_change").alias("n_returns"))
@@ -97,6 +99,11 @@ def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products ranked by units returned to stock."""
+    return product_returns_of(facts.fact_inventory(classified_events(spark, data_dir)))
+
+
 def revenue_by_country_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order rows and revenue per shipping country and status."""
     header = facts.fact_order_header(classified_events(spark, data_dir))
