@@ -118,6 +118,18 @@ def test_unusual_texts_score_low(spark):
     assert quality.judge(docs.limit(0), trusted).count() == 0
 
 
+def test_copies_dont_make_good_text_unusual(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(3000)]
+    page = lambda: "\n".join(" ".join(rng.choices(words, k=20)) for _ in range(5))
+    copied = page()
+    near = [f"{copied}\nnumber {i}" for i in range(50)]
+    rows = list(enumerate([page() for _ in range(200)] + [copied] * 50 + near))
+    trusted = spark.createDataFrame([(i,) for i in range(100)], "doc_id long")
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string"), trusted).collect()
+    assert len(judged) == 300 and all(r.kept for r in judged if r.doc.doc_id >= 200)
+
+
 # All credentials below are made up for the tests.
 SECRET_TEXTS = {
     0: "ü😀 password = 'abcdef12' and AKIA" + "A1" * 8 + " end",

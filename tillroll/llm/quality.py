@@ -1,8 +1,10 @@
 """Quality rules: plain text measures and a log-likelihood ratio of hashed n-grams.
 
 Two multinomials over hashed n-grams are compared: one counted on trusted
-documents, one on the whole corpus. A document's score is the mean log ratio
-of its n-grams, so length doesn't matter. Text that reads like the trusted set
+documents, one on the whole corpus. Both count each distinct line once: text
+that is copied often would otherwise make its own words look unlike the trusted
+set. A document's score is the mean log ratio of its n-grams, so length doesn't
+matter. Text that reads like the trusted set
 scores near zero; markup debris, shouting and tables score far below.
 
 Everything runs as column functions and DataFrame-based estimators in the JVM.
@@ -15,6 +17,7 @@ from functools import reduce
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,24 +94,35 @@ def with_ngrams(docs: DataFrame) -> DataFrame:
         "n_grams", F.greatest(F.size("words") - (NGRAM - 1), F.lit(0)))
 
 
+def distinct_lines(docs: DataFrame) -> DataFrame:
+    """(words, good) for each distinct line of ``docs`` (text, good); ``good`` if any row with the line is."""
+    lines = docs.select(F.explode(F.split("text", "\n", -1)).alias("line"), "good")
+    return lines.groupBy("line").agg(F.max("good").alias("good")).select(split_words(F.col("line")).alias("words"), "good")
+
+
 def fit_multinomials(docs: DataFrame, trusted: DataFrame) -> tuple[NaiveBayesModel, float] | None:
     """The n-gram frequencies of the corpus (class 0) and of its trusted documents (class 1).
 
     ``docs`` has (doc_id, text), ``trusted`` doc_id. Every document counts in
-    the corpus. The second part is the mean log ratio of the trusted documents.
+    the corpus, but a line that several documents share counts once. The second part is the mean log ratio of the trusted documents.
     None if ``docs`` holds no trusted document with an n-gram.
     """
     chosen = materialize(trusted.select(F.col("doc_id").alias("good")).where("good is not null").distinct().orderBy(
         F.xxhash64("good"), "good").limit(TRUSTED_AT_MOST), "trusted_documents")
-    words = docs.select("doc_id", split_words(F.col("text")).alias("words"))
-    own = words.join(F.broadcast(chosen), F.col("doc_id") == F.col("good"), "left_semi").where(F.size("words") >= NGRAM)
-    if own.isEmpty():
+    lines = distinct_lines(docs.select("doc_id", "text").join(
+        F.broadcast(chosen), F.col("doc_id") == F.col("good"), "left").select("text", F.col("good").isNotNull().alias("good")))
+    classes = F.when(F.col("good"), F.array(F.lit(0.0), F.lit(1.0))).otherwise(F.array(F.lit(0.0)))
+    # The estimator reads its input twice; sums give it the same frequencies as all lines.
+    counted = materialize(with_ngrams(lines).select("features", F.explode(classes).alias("label")).groupBy("label").agg(
+        Summarizer.sum(F.col("features")).alias("features")), "ngram_counts")
+    if counted.count() < 2:
         return None
-    classes = F.when(F.col("good").isNotNull(), F.array(F.lit(0.0), F.lit(1.0))).otherwise(F.array(F.lit(0.0)))
-    counted = with_ngrams(words).join(F.broadcast(chosen), F.col("doc_id") == F.col("good"), "left").select(
-        "features", F.explode(classes).alias("label"))
     model = NaiveBayes(smoothing=SMOOTHING).fit(counted)
-    return model, likelihood_score(own, (model, 0.0)).agg(F.avg("score")).first()[0]
+    own = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("good"), "left_semi").select(
+        split_words(F.col("text")).alias("words"))
+    # A filter on the words would be pushed below the join and split every document.
+    usual = likelihood_score(own, (model, 0.0)).agg(F.avg(F.when(F.size("words") >= NGRAM, F.col("score")))).first()[0]
+    return None if usual is None else (model, usual)
 
 
 def likelihood_score(scored: DataFrame, fitted: tuple[NaiveBayesModel, float] | None) -> DataFrame:
