@@ -1,5 +1,6 @@
 """Near-duplicate groups and benchmark leaks against brute force over made-up texts."""
 
+import itertools
 import random
 
 import pytest
@@ -99,3 +100,10 @@ def test_clean_documents_stay(leaks):
 
 def test_without_benchmark_nothing_leaks(leaks):
     assert decontamination.find_leaks(leaks[0], leaks[1].limit(0)).count() == 0
+
+
+def test_no_placement_of_changed_words_hides_a_passage():
+    for n in range(10, 26):
+        seeds = [{i + p for p in mask} for mask in decontamination.MASKS for i in range(n - mask[-1])]
+        for changed in itertools.combinations(range(n), n // 5):
+            assert any(s.isdisjoint(changed) for s in seeds), (n, changed)
