@@ -21,8 +21,10 @@ from tillroll.llm.vector_graph import AT_ONCE, LINKS, Graph, build, search
 from tillroll.llm.vectors import matrix, sound_vectors
 from tillroll.session import materialize
 
-#: Vectors in a shard, and vectors that search a shard in one task.
-SHARD = 16_384
+#: Vectors in a shard. Every vector searches every shard, so the fewer there are the better; memory sets the bound.
+SHARD = 65_536
+#: Vectors that search a shard in one task.
+SEARCHING = 8192
 #: First width of the beams; share of planted neighbours that a beam must find; how many are planted.
 WIDTH = 32
 RECALL = 0.99
@@ -170,16 +172,17 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
     """
     rows = materialize(vectors.select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long"), "embedding"), "vectors")
     sound = sound_vectors(rows.where("vec_id is not null"), "embedding").where(F.exists("embedding", lambda x: x != 0))
-    shards = max(1, -(-sound.count() // SHARD))
+    n = sound.count()
+    shards, parts = (max(1, -(-n // size)) for size in (SHARD, SEARCHING))
     dealt = sound.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
     index = materialize(dealt.groupBy("shard").applyInArrow(
         _index_shard(least), f"row long, vec_id long, embedding {rows.schema['embedding'].dataType.simpleString()}, shard long, "
                              "ball long, node long, links array<long>"), "vector_index")
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
-    # As many groups of searching vectors as shards, whatever shard they are in.
-    part = F.pmod(F.xxhash64("row", F.lit(1)), F.lit(shards))
-    asking = index.select("row", "vec_id", "embedding", "shard", "ball", part.alias("part"), every.alias("of"))
-    found = materialize(index.withColumn("part", every).groupBy("shard", "part").cogroup(asking.groupBy("of", "part")).applyInArrow(
+    every = lambda number: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(number - 1).cast("long")))
+    # Searching vectors are grouped whatever shard they are in.
+    part = F.pmod(F.xxhash64("row", F.lit(1)), F.lit(parts))
+    asking = index.select("row", "vec_id", "embedding", "shard", "ball", part.alias("part"), every(shards).alias("of"))
+    found = materialize(index.withColumn("part", every(parts)).groupBy("shard", "part").cogroup(asking.groupBy("of", "part")).applyInArrow(
         _search_shard(least), "row long, vec_id long, ball long, links long, balls array<long>"), "vector_links")
     component = materialize(connected_components(
         found.select("ball", F.explode("balls").alias("other")).distinct(), "ball", "other"), "vector_components")

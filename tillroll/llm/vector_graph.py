@@ -17,7 +17,7 @@ import numpy as np
 LINKS = 24
 FAN = 16
 #: Beam of insertions, and vectors inserted or searched at once.
-BUILD_WIDTH = 48
+BUILD_WIDTH = 32
 AT_ONCE = 1024
 #: Open nodes that each search follows in one step.
 _STEPS = 4
