@@ -1,8 +1,10 @@
 """Passage and string removal against brute force, with short windows over made-up texts."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.llm import substrings, suffixes, windows
@@ -10,9 +12,7 @@ from tillroll.llm import substrings, suffixes, windows
 COLUMNS = "doc_id long, text string, source string, mark string"
 
 
-@pytest.fixture(params=[20_000, 3], ids=["sorted buckets", "large buckets"])
-def bucket_size(request, monkeypatch):
-    monkeypatch.setattr(windows, "LARGE_BUCKET", request.param)
+either_bucket = pytest.mark.parametrize("bucket", [20_000, 3], ids=["sorted buckets", "large buckets"])
 
 
 def made_up_texts(letters, gap, seed=5):
@@ -43,16 +43,18 @@ def results(df):
     return sorted(((r.doc_id, r.n_units, r.n_removed, bytes(r.kept)) for r in df.collect()), key=repr)
 
 
-def test_later_passages_go(spark, bucket_size):
+@either_bucket
+def test_later_passages_go(spark, bucket):
     rows = made_up_texts(["tin", "oak", "elm", "ash", "fir"], " ")
-    unit = substrings.WORDS._replace(window=6, seed=3)
+    unit = substrings.WORDS._replace(window=6, seed=3, bucket=bucket)
     got = results(substrings.remove_repeated_passages(spark.createDataFrame(rows, COLUMNS), unit))
     assert got == expected(rows, 6, bytes.split, b" ".join, keep_first=True)
 
 
-def test_all_repeated_strings_go(spark, bucket_size):
+@either_bucket
+def test_all_repeated_strings_go(spark, bucket):
     rows = made_up_texts(list("abé"), "")
-    unit = suffixes.STRINGS._replace(window=12, seed=4)
+    unit = suffixes.STRINGS._replace(window=12, seed=4, bucket=bucket)
     got = results(suffixes.remove_repeated_strings(spark.createDataFrame(rows, COLUMNS), unit))
     assert got == expected(rows, 12, list, bytes, keep_first=False)
 
@@ -63,6 +65,22 @@ def test_empty_table(spark):
     assert suffixes.remove_repeated_strings(empty).count() == 0
 
 
+def test_a_full_bucket_fits_in_memory():
+    unit = suffixes.STRINGS
+    rng = np.random.default_rng(3)
+    shared = rng.integers(97, 123, 600, np.uint8).tobytes()
+    bodies = [rng.integers(97, 123, 168, np.uint8).tobytes() + shared for _ in range(unit.bucket)]
+    rows = pa.RecordBatch.from_pydict({"minimiser": [1] * len(bodies), "doc_id": list(range(len(bodies))), "mark": [0] * len(bodies),
+                                       "start": [0] * len(bodies), "body": bodies})
+    tracemalloc.start()
+    spans = pa.Table.from_batches(windows._sort_buckets(unit, suffixes._repeated)(iter([rows])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # A few letters before the shared part agree by chance.
+    assert all(160 < low <= 168 for low in spans["low"].to_pylist()) and spans["high"].to_pylist() == [768] * len(bodies)
+    assert peak < 350e6
+
+
 def test_suffix_array_is_the_sorted_order():
     rng = np.random.default_rng(1)
     for _ in range(500):

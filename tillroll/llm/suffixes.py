@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tillroll.llm.hashing import Words
 from tillroll.llm.windows import Unit, cut_spans, read_bytes, repeated_spans
 
-#: 400 consecutive bytes; 32-byte seeds choose the bucket.
-STRINGS = Unit(read_bytes, window=400, seed=32, gap=b"")
+#: 400 consecutive bytes; 32-byte seeds choose the bucket. Sorting takes up to 200 bytes of memory for each of a string's
+#: bytes, at most 768, so a full bucket needs about 300 MB.
+STRINGS = Unit(read_bytes, window=400, seed=32, gap=b"", bucket=2000)
 
 
 def _names(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> tuple[np.ndarray, int]:
@@ -66,6 +67,16 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return np.insert(sampled, before + np.searchsorted(follow(twos, both), follow(rest, both)), rest)
 
 
+def _equal_strings(data: np.ndarray, size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether the ``size`` bytes from each position in ``one`` and ``other`` are equal."""
+    strings = np.lib.stride_tricks.sliding_window_view(data, size)
+    equal = np.empty(len(one), bool)
+    for start in range(0, len(one), 4096):
+        part = slice(start, start + 4096)
+        equal[part] = (strings[one[part]] == strings[other[part]]).all(1)
+    return equal
+
+
 def _repeated(units: Words, inside: np.ndarray, hashes: np.ndarray, buckets: np.ndarray) -> np.ndarray:
     """Windows whose string starts at least twice.
 
@@ -88,6 +99,7 @@ def _repeated(units: Words, inside: np.ndarray, hashes: np.ndarray, buckets: np.
         order = back[suffix_array(text)]
         order = order[usable[order]]
         same = hashes[order[1:]] == hashes[order[:-1]]
+        same[same] = _equal_strings(data, len(data) - len(hashes) + 1, order[1:][same], order[:-1][same])
         twice[order[1:][same]] = True
         twice[order[:-1][same]] = True
     # Every copy takes the verdict of its first; all windows of a copied string are repeated.

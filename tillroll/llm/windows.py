@@ -24,9 +24,6 @@ from tillroll.llm.hashing import BYTES, Words, read_words, small_parts, whole_gr
 from tillroll.llm.sides import counted_side
 from tillroll.session import materialize
 
-#: Minimisers with more strings than this have their windows counted across the cluster.
-LARGE_BUCKET = 20_000
-
 
 def read_bytes(texts: list[bytes]) -> Words:
     """Every byte as a unit of its own."""
@@ -43,6 +40,9 @@ class Unit(NamedTuple):
     seed: int
     #: Bytes between two units of a packed string.
     gap: bytes
+    #: Minimisers with more strings than this have their windows counted across the cluster. A string holds
+    #: fewer than two windows' units, so this bounds what a task sorts at once.
+    bucket: int
 
 
 def window_rows(first: np.ndarray, size: int, total: int) -> np.ndarray:
@@ -175,11 +175,11 @@ def repeated_spans(docs: DataFrame, unit: Unit, repeated: Callable[[Words, np.nd
         _pack(unit), f"minimiser long, doc_id {id_type}, mark long, start long, body binary").join(counted_side(counted), "minimiser")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = f"doc_id {id_type}, mark long, low long, high long"
-    found = strings.where(F.col("n") <= LARGE_BUCKET).drop("n").repartition(tasks, "minimiser").sortWithinPartitions(
+    found = strings.where(F.col("n") <= unit.bucket).drop("n").repartition(tasks, "minimiser").sortWithinPartitions(
         "minimiser", "doc_id", "mark", "start").mapInArrow(_sort_buckets(unit, repeated), spans)
-    if (most or 0) <= LARGE_BUCKET:
+    if (most or 0) <= unit.bucket:
         return found
-    single = materialize(strings.where(F.col("n") > LARGE_BUCKET).drop("n").mapInArrow(
+    single = materialize(strings.where(F.col("n") > unit.bucket).drop("n").mapInArrow(
         _single_windows(unit), f"hash long, doc_id {id_type}, mark long, start long").distinct(), "common_windows")
     place = F.struct("doc_id", "mark", "start")
     firsts = materialize(single.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1"),
