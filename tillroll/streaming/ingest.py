@@ -4,8 +4,8 @@ The same ``ingest_batch`` runs inside ``foreachBatch`` of the streaming job
 and once over all landed messages in a backfill. A batch is classified once
 and persisted, then feeds every sink; each sink write replaces the batch's own
 load partitions, so a retried micro-batch or a rerun backfill never
-duplicates rows. The stream removes bus redeliveries with bounded state
-before the batch is formed.
+duplicates rows. A stream whose messages have ids leaves out what a ledger says
+it has stored before; of bare payloads each one counts.
 """
 
 from __future__ import annotations
@@ -48,8 +48,8 @@ class IngestTargets:
         return f"{self.error_location.rstrip('/')}/invalid"
 
 
-def sink_input(classified: DataFrame) -> DataFrame:
-    """The classified columns the sinks read, and nothing else.
+def sink_input(classified: DataFrame, *keep: str) -> DataFrame:
+    """The classified columns the sinks read, those named in ``keep``, and nothing else.
 
     The parse intermediates (decoded text, object map, item maps) repeat the
     payload and are dropped; the raw bytes are kept only for messages that
@@ -57,38 +57,49 @@ def sink_input(classified: DataFrame) -> DataFrame:
     """
     typed = sorted({c for cols in facts.SOURCE_COLUMNS.values() for c in cols} - {"event_date", "event_time"})
     return classified.select(
-        "route", "valid", "parsed", "errors", "v", "event_type", "event_time", "event_date", "window_start",
-        *typed,
+        *(["message_id"] if "message_id" in classified.columns else []), "route", "valid", "parsed", "errors", "v", "event_type", "event_time", "event_date", "window_start",
+        *typed, *keep,
         F.when(~F.col("parsed"), F.col("payload")).alias("payload"),
     )
 
 
+def store_valid(classified: DataFrame, targets: IngestTargets, load_id: str) -> None:
+    """Writes the valid events to the archive and their rows to the fact tables."""
+    valid = keep_rows(classified, "valid", ["route", "window_start", "v"])
+    storage.write_event_archive(
+        valid.select(F.col("route").alias("event_type"), "window_start", event_json().alias("event_json")),
+        targets.archive_root,
+        load_id,
+    )
+    for table, model in facts.FACT_MODELS.items():
+        storage.append_fact(model(classified), targets.database, table, load_id)
+
+
 def ingest_batch(messages: DataFrame, targets: IngestTargets, load_id: str) -> None:
     """Classify one batch of distinct messages and write every sink for ``load_id``."""
     classified = sink_input(classify(messages)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        valid = keep_rows(classified, "valid", ["route", "window_start", "v"])
-        storage.write_event_archive(
-            valid.select(F.col("route").alias("event_type"), "window_start", event_json().alias("event_json")),
-            targets.archive_root,
-            load_id,
-        )
-        rejected = keep_rows(
-            classified, ~F.col("valid"),
-            ["errors", "v", "parsed", "payload", "event_type", "event_time", "window_start"],
-        )
-        storage.write_dead_letters(rejected, targets.dead_letter_root, load_id)
-        for table, model in facts.FACT_MODELS.items():
-            storage.append_fact(model(classified), targets.database, table, load_id)
+        envelope = ["errors", "v", "parsed", "payload", "event_type", "event_time", "window_start"]
+        known = [c for c in ("message_id",) if c in classified.columns]
+        storage.write_dead_letters(keep_rows(classified, ~F.col("valid"), envelope + known), targets.dead_letter_root, load_id)
+        store_valid(classified, targets, load_id)
     finally:
         classified.unpersist()
 
 
 def stream_id(spark: SparkSession, checkpoint_location: str) -> str:
-    """An id kept inside the checkpoint, so that a new checkpoint never repeats the load ids of an old one."""
+    """An id kept inside the checkpoint, so that a new checkpoint never repeats the load ids of an old one.
+
+    A first write that was cut off may have left a folder without an id, which counts as none.
+    """
     path = f"{checkpoint_location}/stream_id"
-    spark.createDataFrame([(uuid.uuid4().hex[:12],)], "id string").coalesce(1).write.mode("ignore").text(path)
-    return spark.read.text(path).first()[0]
+    spark.createDataFrame([], "id string").write.mode("ignore").text(path)
+    kept = spark.read.text(path).where("value != ''").agg(F.min("value"))
+    if kept.first()[0] is None:
+        spark.createDataFrame([(uuid.uuid4().hex[:12],)], "id string").coalesce(1).write.mode("append").text(path)
+        spark.catalog.refreshByPath(path)
+        kept = spark.read.text(path).where("value != ''").agg(F.min("value"))
+    return kept.first()[0]
 
 
 def start_stream_ingest(
@@ -103,27 +114,33 @@ def start_stream_ingest(
 ):
     """Start the checkpointed streaming ingestion; returns the StreamingQuery.
 
-    ``source`` is a streaming DataFrame with the message columns, from any
-    connector, or the folder in which message files land. The file settings
-    apply to a folder only. ``available_now`` drains what has landed and stops
-    (backfills, tests); otherwise the job runs continuously on
+    ``source`` is a streaming DataFrame from any connector, or the folder in
+    which message files land. With the message columns, redeliveries add
+    nothing. With a ``payload`` column but no message_id every row is a message
+    of its own, equal ones too; the checkpoint alone then tells what was stored.
+    The file settings apply to a folder only. ``available_now`` drains what has
+    landed and stops (backfills, tests); otherwise the job runs continuously on
     ``processing_time`` triggers.
     """
     use_utc(spark)
     storage.setup_fact_tables(spark, targets.database, targets.table_location)
     sid = stream_id(spark, checkpoint_location)
     ledger = f"{targets.table_location}/message_ledger"
-    open_ledger(spark, ledger)
     if isinstance(source, str):
         source = read_bus_stream(spark, source, file_glob, max_files_per_trigger)
+    has_ids = "message_id" in source.columns
+    if has_ids:
+        open_ledger(spark, ledger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         load_id = f"{sid}-{batch_id:010d}"
-        messages = unseen_messages(batch, ledger, load_id)
-        ingest_batch(messages, targets, load_id)
-        record_messages(messages, ledger, load_id)
+        if has_ids:
+            ingest_batch(unseen_messages(batch, ledger, load_id), targets, load_id)
+            record_messages(batch, ledger, load_id)
+        else:
+            ingest_batch(batch, targets, load_id)
 
-    writer = source.select(*MESSAGE_COLUMNS).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_location)
+    writer = source.select(*(MESSAGE_COLUMNS if has_ids else ["payload"])).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute"
     )

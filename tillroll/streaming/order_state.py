@@ -77,7 +77,7 @@ def start_order_state_stream(spark: SparkSession, data_dir: str, root: str, max_
             update = merge_states(previous, update)
         update.select(*STATE_COLUMNS).write.mode("overwrite").parquet(_version_path(root, batch_id))
         session.range(batch_id, batch_id + 1, 1, 1).write.mode("append").parquet(f"{root}/finished")
-        record_messages(messages, ledger, str(batch_id))
+        record_messages(batch, ledger, str(batch_id))
 
     return (
         stream.writeStream.foreachBatch(each_batch)
