@@ -1,4 +1,4 @@
-"""Replay of dead letters and erasure of customers, over stored outputs."""
+"""Replay of dead letters, erasure of customers and merging of fact files, over stored outputs."""
 
 from __future__ import annotations
 
@@ -11,14 +11,16 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import bruteforce as bf
+from tillroll.operators.facts import FACT_MODELS
 from tillroll.plans.events import classified_events
 from tillroll.schemas import FACT_TABLES
-from tillroll.sinks import storage
+from tillroll.sinks import compaction, storage
 from tillroll.sinks.erasure import erase_customers
 from tillroll.streaming import replay
-from tillroll.streaming.ingest import IngestTargets, run_backfill
+from tillroll.streaming.ingest import IngestTargets, run_backfill, sink_input
 
 AT = "2026-05-03T10:00:00"
 
@@ -70,7 +72,7 @@ def stored(spark, landing, tmp_path):
 
 def contents(spark, targets, stamps=False):
     """All stored rows; facts with their stamps and load ids only if asked for."""
-    facts = {t: spark.table(f"{targets.database}.{t}") for t in FACT_TABLES}
+    facts = {t: storage.fact_rows(spark, targets.database, t).drop(storage.PART) for t in FACT_TABLES}
     facts = {t: df if stamps else df.drop(storage.INSERTED_TS, storage.LOAD_ID) for t, df in facts.items()}
     return {"events": Counter(map(str, storage.read_event_archive(spark, targets.archive_root).collect())),
             "letters": Counter(map(str, storage.read_dead_letters(spark, targets.dead_letter_root).collect())),
@@ -151,6 +153,62 @@ def same_json(text):
     return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
 
 
+def files_per_date(spark, targets, table):
+    rows = storage.fact_rows(spark, targets.database, table)
+    return {r[0]: r[1] for r in rows.groupBy(storage.FACT_DATE_COLUMN[table]).agg(F.count_distinct("_metadata.file_path")).collect()}
+
+
+def test_merged_loads_can_be_stored_again(spark, landing, tmp_path, monkeypatch):
+    targets = IngestTargets("", "", f"t_{uuid.uuid4().hex[:10]}", f"{tmp_path}/tables")
+    storage.setup_fact_tables(spark, targets.database, targets.table_location)
+    classified = sink_input(classified_events(spark, str(landing)), F.pmod(F.xxhash64("message_id"), F.lit(3)).alias("load")).cache()
+    tables = ("fact_order", "fact_inventory")
+
+    def store(load):
+        for t in tables:
+            storage.append_fact(FACT_MODELS[t](classified.where(F.col("load") == load)), targets.database, t, f"load-{load}")
+
+    def now():
+        return {t: Counter(map(str, storage.fact_rows(spark, targets.database, t).drop(storage.PART).collect())) for t in tables}
+
+    def merge(**sizes):
+        for t in tables:
+            compaction.merge_files(spark, targets.database, t, f"{targets.table_location}/{t}", **sizes)
+
+    for load in range(3):
+        store(load)
+    before = now()
+    # The first run dies when the merged parts are there and the loads' own parts still are.
+    sql = type(spark).sql
+    with monkeypatch.context() as broken:
+        broken.setattr(type(spark), "sql", lambda self, text, *a, **k: 1 / 0 if " DROP PARTITION" in text else sql(self, text, *a, **k))
+        with pytest.raises(ZeroDivisionError):
+            merge()
+    assert now() == before
+    merge()
+    assert now() == before
+    assert all(set(files_per_date(spark, targets, t).values()) == {1} for t in tables)
+    parts = storage.fact_parts(spark, f"{targets.database}.fact_order")
+    merge()
+    assert storage.fact_parts(spark, f"{targets.database}.fact_order") == parts and now() == before
+    # An old load is stored again: its rows alone get new stamps.
+    store(1)
+    own = lambda rows, load: {r: n for r, n in rows.items() if f"_load_id='load-{load}'" in r}
+    after = now()
+    for t in tables:
+        assert all(own(after[t], k) == own(before[t], k) for k in (0, 2))
+        assert sum(own(after[t], 1).values()) == sum(own(before[t], 1).values()) and own(after[t], 1) != own(before[t], 1)
+    merge(file_bytes=1500)
+    assert now() == after and max(files_per_date(spark, targets, "fact_order").values()) > 1
+    for folder, _, files in os.walk(targets.table_location):
+        for name in (f for f in files if f.endswith(".parquet") and storage.MERGED in folder):
+            keys = "customer_id", "order_id"
+            rows = pq.ParquetFile(os.path.join(folder, name)).read()
+            if "fact_order" in folder:
+                order = [tuple((x is not None, x) for x in r) for r in zip(*(rows[k].to_pylist() for k in keys))]
+                assert order == sorted(order)
+
+
 def test_archive_folders_and_lines(spark, landing, stored):
     found = Counter()
     for folder, _, files in os.walk(stored.archive_root):

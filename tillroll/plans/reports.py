@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.customers import current_customer_rows
 from tillroll.plans.activity import session_steps_of
 from tillroll.plans.sales import customer_sales_of, delivered_orders_by_country_of, product_returns_of, product_sales_of
+from tillroll.sinks.storage import fact_rows
 
 
 class Report(NamedTuple):
@@ -50,7 +51,7 @@ def refresh(spark: SparkSession, database: str, customers: DataFrame, location:
     names = current_customer_rows(customers, ["customer_name"]).select("customer_id", "customer_name")
     for name, report in REPORTS.items():
         path = f"{location}/{name}/{uuid.uuid4().hex}"
-        rows = report.build(spark.table(f"{database}.{report.fact}"), names)
+        rows = report.build(fact_rows(spark, database, report.fact), names)
         rows.write.parquet(path)
         table = report_table(database, name)
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)

@@ -14,7 +14,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import facts
@@ -48,8 +48,8 @@ class IngestTargets:
         return f"{self.error_location.rstrip('/')}/invalid"
 
 
-def sink_input(classified: DataFrame, *keep: str) -> DataFrame:
-    """The classified columns the sinks read, those named in ``keep``, and nothing else.
+def sink_input(classified: DataFrame, *keep: str | Column) -> DataFrame:
+    """The classified columns the sinks read, those in ``keep``, and nothing else.
 
     The parse intermediates (decoded text, object map, item maps) repeat the
     payload and are dropped; the raw bytes are kept only for messages that
@@ -162,7 +162,7 @@ def sink_counts(spark: SparkSession, targets: IngestTargets) -> DataFrame:
         storage.read_dead_letters(spark, targets.dead_letter_root).select(F.lit("dead_letters").alias("sink")),
     ]
     for table in facts.FACT_MODELS:
-        parts.append(spark.table(f"{targets.database}.{table}").select(F.lit(table).alias("sink")))
+        parts.append(storage.fact_rows(spark, targets.database, table).select(F.lit(table).alias("sink")))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
