@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import math
+import os
 import random
 import re
 import zlib
@@ -176,7 +177,8 @@ def test_packing_places_every_id_once(spark, tmp_path):
         docs.setdefault(r.doc_id, []).append((r.start, r.length, bytes(r.ids)))
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
     for i, text in enumerate(texts):
-        want = b"".join((b + 2).to_bytes(4, "little") for b in (text or "").encode()) + (1).to_bytes(4, "little")
+        ids = [258] if text == "<|endoftext|>" else [b + 2 for b in (text or "").encode()]
+        want = b"".join(i.to_bytes(4, "little") for i in [*ids, 1])
         assert b"".join(p[2] for p in sorted(docs[i])) == want
         assert all(4 * start == sum(len(q[2]) for q in docs[i] if q[0] < start) for start, _, _ in docs[i])
     for pieces in sequences.values():
@@ -187,3 +189,16 @@ def test_packing_places_every_id_once(spark, tmp_path):
         assert at <= 64
     assert sorted(sequences) == list(range(len(sequences)))
     assert zlib.crc32(b"") == 0 and packing.pack(spark.createDataFrame([], "doc_id long, text string"), str(ranks)).count() == 0
+
+
+def test_ids_equal_those_of_the_published_tokenizer():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    encode = packing.load_encoder(f"{folder}/byte_bpe_50k.tiktoken")
+    published = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    gap = " " * 1_100_000
+    texts = ["", "It's 12 o'clock,  née\n\n x", "a<|endoftext|>b <|endoftext|>", gap, "a" + gap, gap + "b", "one" + gap + "two \n" + "\n\t" * 40_000 + "3",
+             "\u00a0" * 60_000 + "x", "a" * 300_000]
+    for text in texts:
+        assert encode(text).tolist() == published.encode(text, add_special_tokens=False).ids, text[:20]

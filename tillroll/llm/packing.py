@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +31,32 @@ END_ID = 1
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def load_encoder(rank_file: str):
-    """The byte-level BPE of a rank file; strings of special tokens are ordinary text to it."""
+#: In a text it is one token, numbered after those of the vocabulary.
+TEXT_END = "<|endoftext|>"
+#: The pattern above can't be matched against much longer runs of white space.
+LONG_GAP = re.compile(r"\s{50000,}")
+
+
+def load_encoder(rank_file: str) -> Callable[[str], np.ndarray]:
+    """Encodes a text by the byte-level BPE of a rank file."""
     import tiktoken
 
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(rank_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoder = tiktoken.Encoding(os.path.basename(rank_file), pat_str=SPLIT, mergeable_ranks=ranks,
+                                special_tokens={TEXT_END: max(ranks.values()) + 1})
+
+    def encode(text: str) -> np.ndarray:
+        parts, done = [], 0
+        for gap in LONG_GAP.finditer(text) if len(text) >= 50_000 else ():
+            # As the pattern has it, a gap is one piece, but its last character belongs to what follows.
+            end = gap.end() - (gap.end() < len(text))
+            parts += [encoder.encode_to_numpy(text[done:gap.start()], allowed_special="all"),
+                      encoder._encode_single_piece(text[gap.start():end])]
+            done = end
+        return np.concatenate([*parts, encoder.encode_to_numpy(text[done:], allowed_special="all")]).astype("<u4")
+
+    return encode
 
 
 def tokenized_pieces(docs: DataFrame, rank_file: str, sequence: int = SEQUENCE) -> DataFrame:
@@ -48,11 +68,11 @@ def tokenized_pieces(docs: DataFrame, rank_file: str, sequence: int = SEQUENCE)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = load_encoder(rank_file), TaskContext.get().partitionId(), defaultdict(int)
+        encode, part, seen = load_encoder(rank_file), TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             rows, out = [], {k: [] for k in ("start", "length", "doc_tokens", "ids", "at")}
             for row, text in enumerate(batch.column("text")):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", disallowed_special=()), END_ID).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), np.uint32(END_ID)).astype("<u4")
                 for start in range(0, len(ids), sequence):
                     piece = ids[start:start + sequence]
                     rows.append(row)
