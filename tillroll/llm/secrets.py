@@ -106,9 +106,9 @@ def redact(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     live = scan(docs).select(
         F.col("doc_id").alias("__id"), F.col("mark").alias("__mark"),
         F.filter("spans", lambda s: s["live"]).alias("__spans")).where(F.size("__spans") > 0)
-    text = F.col("text")
+    text, spans = docs["text"], live["__spans"]
     cut = F.aggregate(
-        "__spans", F.struct(F.lit(0).alias("pos"), F.lit("").alias("out")),
+        spans, F.struct(F.lit(0).alias("pos"), F.lit("").alias("out")),
         lambda acc, s: F.struct(
             F.greatest(acc["pos"], s["end"]).alias("pos"),
             F.when(s["at"] >= acc["pos"],
@@ -117,7 +117,7 @@ def redact(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
         lambda acc: F.concat(acc["out"], F.substring(text, acc["pos"] + 1, F.length(text))))
     joined = docs.join(live, docs["doc_id"].eqNullSafe(live["__id"]) & (F.xxhash64(docs["text"]) == live["__mark"]), "left")
     return joined.select(*[
-        F.when(F.col("__spans").isNotNull(), cut).otherwise(text).alias("text") if c == "text" else docs[c]
+        F.when(spans.isNotNull(), cut).otherwise(text).alias("text") if c == "text" else docs[c]
         for c in docs.columns])
 
 
