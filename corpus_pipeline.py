@@ -1,7 +1,7 @@
 """Prepares a document corpus for training, stage by stage.
 
 Each stage takes the documents its predecessor kept, is written as Parquet and
-read again, so a failed run can go on from the last finished stage.
+read again, so a lost executor costs work of one stage only.
 """
 
 from __future__ import annotations
