@@ -10,7 +10,7 @@ from tillroll.llm.hashing import Words, read_words
 from tillroll.llm.windows import Unit, cut_spans, repeated_spans
 
 #: Twenty consecutive words; six-word seeds choose the bucket.
-WORDS = Unit(read_words, window=20, seed=6, gap=b" ", bucket=20_000)
+WORDS = Unit(read_words, window=20, seed=6, gap=b" ", bucket=5000)
 
 
 def _later(units: Words, inside: np.ndarray, hashes: np.ndarray, buckets: np.ndarray) -> np.ndarray:

@@ -6,8 +6,9 @@ together as one packed string to the bucket of that minimiser. Seeds are
 counted first: a window whose minimiser occurs once can't be repeated and
 stays at home.
 
-A bucket that a very common passage fills is not sorted in one task: its
-windows are counted one by one over the whole cluster.
+A very common passage fills its bucket with equal strings. Of these one is
+sorted, and its copies follow from it. Only where a bucket holds too many
+different strings are their windows counted one by one over the whole cluster.
 """
 
 from __future__ import annotations
@@ -40,8 +41,8 @@ class Unit(NamedTuple):
     seed: int
     #: Bytes between two units of a packed string.
     gap: bytes
-    #: Minimisers with more strings than this have their windows counted across the cluster. A string holds
-    #: fewer than two windows' units, so this bounds what a task sorts at once.
+    #: Minimisers with more different strings than this have their windows counted across the cluster. A string
+    #: holds fewer than two windows' units, so this bounds what a task sorts at once.
     bucket: int
 
 
@@ -109,8 +110,8 @@ def _pack(unit: Unit):
             take = pa.array(row)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys), batch.column("doc_id").take(take), batch.column("mark").take(take),
-                 pa.array(start - units.first[row]), pa.array(bodies, pa.binary())],
-                ["minimiser", "doc_id", "mark", "start", "body"])
+                 pa.array(start - units.first[row]), pa.array(last + 1 - start), pa.array(bodies, pa.binary())],
+                ["minimiser", "doc_id", "mark", "start", "size", "body"])
     return pack
 
 
@@ -170,18 +171,38 @@ def repeated_spans(docs: DataFrame, unit: Unit, repeated: Callable[[Words, np.nd
     counted = materialize(
         docs.select("text").mapInArrow(_count_minimisers(unit), "minimiser long, n long")
         .groupBy("minimiser").agg(F.sum("n").alias("n")).where("n > 1"), "repeated_minimisers")
-    most = counted.agg(F.max("n")).first()[0]
     strings = docs.select("doc_id", "mark", "text").mapInArrow(
-        _pack(unit), f"minimiser long, doc_id {id_type}, mark long, start long, body binary").join(counted_side(counted), "minimiser")
+        _pack(unit), f"minimiser long, doc_id {id_type}, mark long, start long, size long, body binary").join(
+        counted_side(counted), "minimiser")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = f"doc_id {id_type}, mark long, low long, high long"
-    found = strings.where(F.col("n") <= unit.bucket).drop("n").repartition(tasks, "minimiser").sortWithinPartitions(
-        "minimiser", "doc_id", "mark", "start").mapInArrow(_sort_buckets(unit, repeated), spans)
-    if (most or 0) <= unit.bucket:
-        return found
-    single = materialize(strings.where(F.col("n") > unit.bucket).drop("n").mapInArrow(
-        _single_windows(unit), f"hash long, doc_id {id_type}, mark long, start long").distinct(), "common_windows")
+    packed = ["minimiser", "doc_id", "mark", "start", "body"]
+
+    def sort_buckets(rows: DataFrame) -> DataFrame:
+        return rows.select(packed).repartition(tasks, "minimiser").sortWithinPartitions(
+            "minimiser", "doc_id", "mark", "start").mapInArrow(_sort_buckets(unit, repeated), spans)
+
+    few = strings.where(F.col("n") <= unit.bucket)
+    if (counted.agg(F.max("n")).first()[0] or 0) <= unit.bucket:
+        return sort_buckets(few)
+
     place = F.struct("doc_id", "mark", "start")
+    common = materialize(strings.where(F.col("n") > unit.bucket).withColumn("string", F.xxhash64("body")).drop("n"), "common_strings")
+    kinds = materialize(common.groupBy("minimiser", "string").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.first("body").alias("body")).select(
+        "minimiser", "string", "first.*", (~F.col("first").eqNullSafe(F.col("last"))).alias("copied"), "body"), "distinct_strings")
+    copied = kinds.where("copied").select("minimiser", "string", place.alias("first"))
+    copies = common.join(copied, ["minimiser", "string"])
+    if keep_first:
+        copies = copies.where(~place.eqNullSafe(F.col("first")))
+    copies = copies.select("doc_id", "mark", F.col("start").alias("low"), (F.col("start") + F.col("size")).alias("high"))
+
+    crowded = materialize(kinds.groupBy("minimiser").agg(F.count("*").alias("kinds")).where(F.col("kinds") > unit.bucket),
+                          "crowded_minimisers").select("minimiser")
+    found = sort_buckets(few.select(packed).union(
+        kinds.join(counted_side(crowded), "minimiser", "left_anti").select(packed))).union(copies)
+    single = materialize(kinds.join(counted_side(crowded), "minimiser", "left_semi").select(packed).mapInArrow(
+        _single_windows(unit), f"hash long, doc_id {id_type}, mark long, start long"), "common_windows")
     firsts = materialize(single.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1"),
                          "common_window_counts")
     again = single.join(firsts, "hash")
