@@ -12,7 +12,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm import components, packing, quality, secrets, sharding, url_filter, warc
+from tillroll.llm import packing, quality, secrets, sharding, url_filter, warc
+from tillroll.operators import components
 
 PAGES = "page_id long, url string, html string, key string"
 
