@@ -18,7 +18,8 @@ from tillroll.operators import components
 PAGES = "page_id long, url string, html string, key string"
 
 
-def test_archive_round_trip(spark, tmp_path):
+def test_archive_round_trip(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "STRETCH", 300)
     rows = [(1, "http://a.org/x", "same", "k"), (2, "http://b.a.org/y?q", "same", None), (3, None, None, None), (4, "no host", "", None),
             (5, "http://a.org/x", "ü\r\n\r\nHTTP\n" * 50, None), (5, "http://a.org/x", "ü\r\n\r\nHTTP\n" * 50, None), (None, "http://c.org", "same", "k")]
     folder = f"{tmp_path}/archive"
@@ -43,6 +44,7 @@ def test_url_rules_and_aliases(spark):
         (7, None, None, None), (8, "shop.com/de/", None, None), (9, "http://m.com/fr/1", '<link rel=canonical href="http://m.com/both">', None),
         (10, "http://m.com/de/1", '<meta http-equiv="refresh" content="0; url=http://m.com/both">', None), (11, "http://m.com/both", "", None),
         (12, "http://notexample.org/es/", None, None), (6, "http://shop.com/other", None, None),
+        (13, "http://www.com/de/1", '<link rel=canonical href="/all">', None), (14, "http://www.com/all", "", None), (15, "http://m.com/all", "", None),
     ]
     got = url_filter.judge_pages(spark.createDataFrame(rows, PAGES), url_filter.SITE_RULES).collect()
     assert sorted(((r.page_id, r.host, r.path, r.rule, r.verdict) for r in got), key=str) == sorted([
@@ -50,7 +52,8 @@ def test_url_rules_and_aliases(spark):
         (3, "example.org", "", None, "allow"), (4, "shop.com", "/de/1", "com/de/", "block"), (5, "www.shop.com", "/new", None, "block"),
         (6, "shop.com", "/other", None, "allow"), (6, "shop.com", "/other", None, "allow"), (7, "", "", None, "allow"), (8, "", "", None, "allow"),
         (9, "m.com", "/fr/1", "com/fr/", "allow"), (10, "m.com", "/de/1", "com/de/", "block"), (11, "m.com", "/both", None, "allow"),
-        (12, "notexample.org", "/es/", "org/", "allow")], key=str)
+        (12, "notexample.org", "/es/", "org/", "allow"), (13, "www.com", "/de/1", "com/de/", "block"), (14, "www.com", "/all", None, "block"),
+        (15, "m.com", "/all", None, "allow")], key=str)
     assert url_filter.judge_pages(spark.createDataFrame([], PAGES), url_filter.SITE_RULES).count() == 0
 
 

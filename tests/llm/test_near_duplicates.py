@@ -89,12 +89,12 @@ def leaks(spark, monkeypatch, request):
 
 def test_leaks_are_found_despite_changed_words(leaks):
     found = decontamination.find_leaks(*leaks).select("doc_id", "item_id").collect()
-    assert sorted(map(tuple, found)) == [(0, 0), (1, 1), (2, 1), (8, 2)]
+    assert sorted(map(tuple, found)) == [(0, 0), (1, 1), (2, 1), (7, 3), (8, 2)]
 
 
 def test_clean_documents_stay(leaks):
     kept = decontamination.without_leaks(*leaks)
-    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 7]
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6]
     assert kept.columns == leaks[0].columns
 
 
@@ -116,3 +116,12 @@ def test_quoted_part_of_an_item_is_found(spark):
     found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
                                        spark.createDataFrame([(7, " ".join(words))], "item_id long, text string"))
     assert sorted(r.doc_id for r in found.collect()) == [0, 1, 2, 4]
+
+
+def test_short_items_match_only_unchanged(spark):
+    items = [(0, "What is the capital of France?"), (1, "Yes it is"), (2, "one two three four five"), (2, "one two three four five")]
+    docs = [(0, "He asked: what is the capital of France"), (1, "what is the main capital of France"), (2, "Yes, it is!"), (3, "yes it is true"),
+            (4, "one two three four"), (5, "five one two three four five one two three four five"), (None, "yes it is"), (6, None)]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.select("doc_id", "item_id", "share", "at").collect()), key=str) == sorted(
+        [(0, 0, 1.0, 2), (2, 1, 1.0, 0), (5, 2, 1.0, 1), (None, 1, 1.0, 0)], key=str)

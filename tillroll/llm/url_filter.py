@@ -48,11 +48,14 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 
 
 def canonical_address(url: Column) -> Column:
-    """The address without scheme, ``www.`` or ``m.``, fragment and tracking parameters."""
+    """The address without scheme, ``www.`` or ``m.``, fragment and tracking parameters.
+
+    A site called ``m.com`` keeps its name.
+    """
     host, path = host_and_path(url)
     query = F.regexp_replace(F.regexp_extract(url, r"^[^?#]*(\?[^#]*)", 1), _TRACKING, "")
     return F.when(host != "", F.concat(
-        F.regexp_replace(host, r"^(www|m)\.", ""), path, F.regexp_replace(query, r"[?&]$", "")))
+        F.regexp_replace(host, r"^(www|m)\.(?=[^.]+\.)", ""), path, F.regexp_replace(query, r"[?&]$", "")))
 
 
 def declared_address(url: Column, html: Column) -> Column:

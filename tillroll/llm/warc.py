@@ -36,6 +36,8 @@ from tillroll.session import materialize, new_work_dir
 
 #: Captures in a block of the index.
 BLOCK = 3000
+#: Bytes of an archive that are read in one go.
+STRETCH = 32 << 20
 _END = b"\r\n"
 
 
@@ -158,7 +160,7 @@ def _read_ranges(captures: DataFrame, folder: str, id_type: str) -> DataFrame:
 
 
 def read_archive(index: DataFrame, folder: str, id_type: str = "long") -> DataFrame:
-    """All records that the index names, each file read from front to back."""
+    """All records that the index names; a task reads stretches of up to ``STRETCH`` bytes from front to back."""
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.column("block"):
@@ -166,7 +168,10 @@ def read_archive(index: DataFrame, folder: str, id_type: str = "long") -> DataFr
                     [pa.array(c) for c in list(zip(*json.loads(zlib.decompress(block.as_py()))))[1:]], ["file", "start", "length"])
 
     places = index.select("block").mapInArrow(entries, "file string, start long, length long")
-    return _read_ranges(places.repartition("file").sortWithinPartitions("file", "start"), folder, id_type)
+    # The places are tiny beside their records, so the number of tasks is given rather than left to their size.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = places.repartition(tasks, "file", F.floor(F.col("start") / STRETCH))
+    return _read_ranges(spread.sortWithinPartitions("file", "start"), folder, id_type)
 
 
 def look_up(index: DataFrame, folder: str, key: str, id_type: str = "long") -> DataFrame:
