@@ -81,6 +81,25 @@ def test_a_full_bucket_fits_in_memory():
     assert peak < 350e6
 
 
+def test_strings_around_a_common_passage_are_cut_into_few_parts():
+    unit = suffixes.STRINGS
+    rng = np.random.default_rng(4)
+    letters = lambda n: rng.integers(97, 123, n, np.uint8).tobytes()
+    passage = letters(500)
+    # Made-up texts that all hold one passage, each between letters of its own.
+    texts = pa.RecordBatch.from_pydict({"doc_id": list(range(40)), "mark": [0] * 40, "text": [letters(500) + passage + letters(500) for _ in range(40)]})
+    strings = pa.Table.from_batches(windows._pack(unit)(iter([texts]))).combine_chunks()
+    width = (unit.window - unit.seed + 1) // 6
+    parts = pa.Table.from_batches(windows._parts(unit, width)(iter(strings.to_batches())))
+    held = lambda rows: sorted((d, s + i) for d, s, n in zip(*(rows[c].to_pylist() for c in ("doc_id", "start", "size"))) for i in range(n - unit.window + 1))
+    assert held(parts) == held(strings) and parts.num_rows < 8 * strings.num_rows
+    meets = {}
+    for key, doc, start in zip(*(parts[c].to_pylist() for c in ("minimiser", "doc_id", "start"))):
+        meets.setdefault(key, set()).add(doc)
+    # Only parts whose windows can all reach into the passage meet others.
+    assert {len(d) for d in meets.values()} == {1, 40}
+
+
 def test_suffix_array_is_the_sorted_order():
     rng = np.random.default_rng(1)
     for _ in range(500):
