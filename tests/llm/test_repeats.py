@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tillroll.llm import substrings, suffixes, windows
+from tillroll.session import materialize
 
 COLUMNS = "doc_id long, text string, source string, mark string"
 
@@ -59,6 +60,20 @@ def test_all_repeated_strings_go(spark, bucket):
     assert got == expected(rows, 12, list, bytes, keep_first=False)
 
 
+@pytest.mark.parametrize("remove, unit, split, join, keep_first", [
+    (substrings.remove_repeated_passages, substrings.WORDS._replace(window=6, seed=3, bucket=3), bytes.split, b" ".join, True),
+    (suffixes.remove_repeated_strings, suffixes.STRINGS._replace(window=12, seed=4, bucket=3), list, bytes, False)], ids=["passages", "strings"])
+def test_a_text_names_a_string_that_it_repeats_once(spark, monkeypatch, remove, unit, split, join, keep_first):
+    stored = []
+    monkeypatch.setattr(windows, "materialize", lambda df, purpose: stored.append((purpose, materialize(df, purpose))) or stored[-1][1])
+    # Made-up texts that say one line over and over.
+    rows = [(i, f"{i} " + "oak elm ash fir tin yew bay box " * 30 + f"{i}", "s", None) for i in range(5)]
+    got = results(remove(spark.createDataFrame(rows, COLUMNS), unit))
+    assert got == expected(rows, unit.window, split, join, keep_first)
+    common = [df.groupBy("minimiser", "string", "doc_id").count().agg({"count": "max"}).first()[0] for purpose, df in stored if purpose == "common_strings"]
+    assert common[0] == 1 and set(common) <= {1, None}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], COLUMNS)
     assert substrings.remove_repeated_passages(empty).count() == 0
